@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from rosterhouse.config import (
     AGE_OVER_EXPERIENCE, JOB_LEVEL_LIST, RATING_LIST, SAMPLE_SEED, SAMPLE_SIZE, SNAPSHOT_DATE,
 )
-from rosterhouse.functions.columns import count_where, parse_date, pct, tenure_years
+from rosterhouse.functions.columns import count_where, mean, parse_date, pct, tenure_years
 from rosterhouse.functions.quantiles import (
     exact_quantiles, interpolate, quantile_aggs, value_histogram, with_ranks,
 )
@@ -63,7 +63,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     # Exact decimal means where the column is a decimal.
-    exact_means = one_row({c: F.avg(F.col(c)).cast("double") for c in cols}, df).unpivot(
+    exact_means = one_row({c: mean(c) for c in cols}, df).unpivot(
         [], cols, "column_name", "exact_mean")
     order = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
                                             "ord int, column_name string")
@@ -323,29 +323,42 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row, NULL and distinct counts with text min and max for every column of every table.
 
     Min and max are taken on the typed values, so numbers and dates order by
-    value, and are printed afterwards.
+    value, and are printed afterwards. Distinct counts come from one stacked
+    (table, column, value) aggregation rather than one distinct aggregate per
+    column.
     """
-    out = None
+    plain = None
+    stacked = None
     for name, df in tables.items():
         cols = df.columns
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in cols:
             aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-                     F.count_distinct(F.col(c)).alias(f"{c}__distinct"),
                      F.min(F.col(c)).cast("string").alias(f"{c}__min"),
                      F.max(F.col(c)).cast("string").alias(f"{c}__max")]
         wide = df.agg(*aggs)
         structs = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("ord"),
                             F.col(f"{c}__nulls").cast("long").alias("null_count"),
-                            F.col(f"{c}__distinct").cast("long").alias("distinct_count"),
                             F.col(f"{c}__min").alias("min_value"),
                             F.col(f"{c}__max").alias("max_value")) for i, c in enumerate(cols)]
         part = wide.select(F.lit(name).alias("table_name"), F.col("_rows").cast("long").alias("row_count"),
                            F.explode(F.array(*structs)).alias("s")).select(
-            "table_name", "s.column_name", "row_count", "s.null_count", "s.distinct_count",
-            "s.min_value", "s.max_value", "s.ord")
-        out = part if out is None else out.unionByName(part)
-    return out.orderBy("table_name", "ord").drop("ord")
+            "table_name", "s.column_name", "row_count", "s.null_count", "s.min_value",
+            "s.max_value", "s.ord")
+        plain = part if plain is None else plain.unionByName(part)
+        values = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in cols])).alias("v")).select(F.lit(name).alias("table_name"), "v.column_name",
+                                                "v.value")
+        stacked = values if stacked is None else stacked.unionByName(values)
+    distinct = (stacked.where(F.col("value").isNotNull()).distinct()
+                       .groupBy("table_name", "column_name")
+                       .agg(F.count(F.lit(1)).cast("long").alias("distinct_count")))
+    return (plain.join(distinct, ["table_name", "column_name"], "left")
+                 .select("table_name", "column_name", "row_count", "null_count",
+                         F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+                         "min_value", "max_value", "ord")
+                 .orderBy("table_name", "ord").drop("ord"))
 
 
 def raw_quantiles(df: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +17,15 @@ from rosterhouse.config import BROADCAST_ROW_LIMIT
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the checkpoint folder and cuts its lineage."""
-    return df.checkpoint(eager=True)
+    """Computes a small intermediate result once and keeps it for reuse.
+
+    Meant for aggregates (statistics, dimension members) that several later
+    steps read; a lost block is recomputed from its lineage. Large stage
+    outputs are written as tables instead.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
@@ -73,7 +81,7 @@ def surrogate_keys(members: DataFrame, order: Sequence[str], key: str,
         return members.withColumn(key, F.row_number().over(w).cast("int"))
     ranged = (members.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
                      .withColumn("_part", F.spark_partition_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = ranged.checkpoint(eager=True)  # pins the partition ids the offsets refer to
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
@@ -133,7 +141,8 @@ def sample_exact(df: DataFrame, n: int, seed: int, cols: Sequence[str],
                                       for c in cols])
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     chunks = counted.withColumn(
-        "_start", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / chunk))) * chunk)
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_c") - 1) / chunk))))
+    chunks = chunks.withColumn("_start", F.col("_chunk") * chunk).drop("_chunk")
     spread = chunks.repartition(F.xxhash64(F.lit(seed), content, F.col("_start")))
     copies = spread.withColumn(
         "_copy", F.explode(F.sequence(F.col("_start") + 1, F.least(F.col("_start") + chunk, F.col("_c")))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterhouse.config import (
     ACTIVE_STATUS, AGE_BAND_WIDTH, HIGH_PERFORMER_SCORE, JOB_LEVEL_LIST, TENURE_BAND_EDGES,
 )
-from rosterhouse.functions.columns import count_where, pct
+from rosterhouse.functions.columns import count_where, mean, pct
 from rosterhouse.functions.quantiles import exact_quantiles
 from rosterhouse.operators.relational import share_of_total, sized_broadcast
 from rosterhouse.operators.star import Star
@@ -97,7 +97,7 @@ def star_query(star: Star, measures: Mapping[str, Column], by: Sequence[str] = (
 
 def headcount_salary_by_department(star: Star) -> DataFrame:
     return star_query(star, {"headcount": F.count(F.lit(1)),
-                             "avg_salary": F.avg("salary").cast("double")}, ["department_name"])
+                             "avg_salary": mean("salary")}, ["department_name"])
 
 
 def kpi_overview(star: Star) -> DataFrame:
@@ -105,8 +105,8 @@ def kpi_overview(star: Star) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("headcount"),
         F.sum("salary").cast("decimal(20,2)").alias("total_payroll"),
-        F.avg("salary").cast("double").alias("avg_salary"),
-        F.avg("tenure_years").cast("double").alias("avg_tenure"),
+        mean("salary").alias("avg_salary"),
+        mean("tenure_years").alias("avg_tenure"),
         F.avg("age").cast("double").alias("avg_age"),
         F.avg("experience_years").cast("double").alias("avg_experience"),
         F.avg("rating_score").cast("double").alias("avg_rating_score"),
@@ -158,7 +158,7 @@ def age_distribution(star: Star, width: int = AGE_BAND_WIDTH) -> DataFrame:
 
 def salary_by_department(star: Star) -> DataFrame:
     out = star_query(star, {"headcount": F.count(F.lit(1)),
-                            "avg_salary": F.avg("salary").cast("double")}, ["department_name"])
+                            "avg_salary": mean("salary")}, ["department_name"])
     return (out.withColumn("salary_rank",
                            F.rank().over(Window.orderBy(F.col("avg_salary").desc())).cast("int"))
                .orderBy("salary_rank", "department_name"))
@@ -167,7 +167,7 @@ def salary_by_department(star: Star) -> DataFrame:
 def salary_benchmark_by_level(star: Star) -> DataFrame:
     df = with_dimensions(star, ["dim_job_level"])
     means = df.groupBy("job_level_name").agg(F.count(F.lit(1)).alias("headcount"),
-                                             F.avg("salary").cast("double").alias("avg_salary"))
+                                             mean("salary").alias("avg_salary"))
     quarts = exact_quantiles(df, "salary", {"q1": 0.25, "median": 0.5, "q3": 0.75},
                              ["job_level_name"]).drop("n")
     return (means.join(quarts, "job_level_name", "left")
@@ -197,7 +197,7 @@ def salary_by_tenure_band(star: Star, edges: Sequence[float] = TENURE_BAND_EDGES
         order = F.when(cond, F.lit(o)).otherwise(order)
     stats = (star.fact.groupBy(order.alias("band_order"))
                       .agg(F.count(F.lit(1)).alias("headcount"),
-                           F.avg("salary").cast("double").alias("avg_salary")))
+                           mean("salary").alias("avg_salary")))
     spark = star.fact.sparkSession
     band_df = spark.createDataFrame([(label, o) for label, o, _, _ in bands],
                                     "tenure_band string, band_order int")
@@ -292,8 +292,8 @@ def department_scorecard(star: Star, clean: DataFrame) -> DataFrame:
     df = with_dimensions(star, ["dim_department", "dim_performance_rating", "dim_status"])
     published = df.groupBy("department_name").agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.avg("salary").cast("double").alias("avg_salary"),
-        F.avg("tenure_years").cast("double").alias("avg_tenure"),
+        mean("salary").alias("avg_salary"),
+        mean("tenure_years").alias("avg_tenure"),
         F.avg("rating_score").cast("double").alias("avg_rating_score"),
         pct(count_where(F.col("status_name") == ACTIVE_STATUS), F.count(F.lit(1))).alias("active_pct"))
     corrected = (clean.where(F.col("department").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rosterhouse.config import (
     AGE_BINS, HIGH_PERFORMER_SCORE, SALARY_BINS, TENURE_BINS,
 )
+from rosterhouse.functions.columns import mean
 from rosterhouse.operators import profiling, quality, reports
 from rosterhouse.operators.cleaning import clean_employees as clean_rows
 from rosterhouse.operators.star import Star
@@ -337,7 +338,7 @@ def star_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.star_query(
         star,
         {"headcount": F.count(F.lit(1)), "total_salary": F.sum("salary"),
-         "avg_salary": F.avg("salary").cast("double")},
+         "avg_salary": mean("salary")},
         by=["department_name", "job_level_name"],
         filters={"status_name": "Active"},
     )

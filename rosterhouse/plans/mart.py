@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from rosterhouse.config import SNAPSHOT_DATE
 from rosterhouse.operators.cleaning import cleaning_stats, run_timestamp
-from rosterhouse.operators.constraints import (
-    enforce, require_foreign_key, require_unique, row_rules,
-)
+from rosterhouse.operators.constraints import enforce, require_unique, row_rules
+from rosterhouse.operators.quality import MART_KEYS
+from rosterhouse.operators.relational import sized_broadcast
 from rosterhouse.operators.profiling import column_statistics
 from rosterhouse.operators.star import (
     DIMENSIONS, Star, build_dimensions, classify_rows, fact_employee, publishable_rows,
@@ -38,33 +38,65 @@ class StarBuild:
     gate_results: list[tuple[str, str, int]]
 
 
-def mart_gates(star: Star) -> list[DataFrame]:
-    """Key, NULL, length and reference rules of the eight mart tables."""
+def fact_gate(star: Star) -> DataFrame:
+    """NULLs, id length and references of the fact, in one pass over it.
+
+    Each dimension's keys are left-joined (broadcast within the measured size
+    limit); a non-NULL fact key without a match breaks its reference.
+    """
     fact = star.fact
-    parts = [
-        row_rules(fact, "fact_employee", not_null=FACT_COLUMNS, fits={"employee_id": 20}),
-        require_unique(fact, ["employee_id"], "fact_employee"),
-    ]
+    for fk, dim, pk in MART_KEYS:
+        keys = star[dim].select(F.col(pk).alias(f"_found_{fk}"), F.lit(True).alias(f"_hit_{fk}")
+                                ).dropDuplicates([f"_found_{fk}"])
+        fact = fact.join(sized_broadcast(keys, rows=star.rows.get(dim)),
+                         F.col(fk) == F.col(f"_found_{fk}"), "left")
+    checks = {f"{fk} references {dim}": F.col(fk).isNull() | F.col(f"_hit_{fk}").isNotNull()
+              for fk, dim, _ in MART_KEYS}
+    return row_rules(fact, "fact_employee", not_null=FACT_COLUMNS, fits={"employee_id": 20},
+                     checks=checks)
+
+
+def dimension_gate(star: Star) -> DataFrame:
+    """Keys and labels of all seven dimensions: present, unique, within length, scored."""
+    parts = []
     for spec in DIMENSIONS:
-        dim = star[spec.table]
-        fits = {n: 100 for n in spec.names}
-        if spec.table == "dim_job_level":
-            fits = {"job_level_name": 50}
-        elif spec.table == "dim_performance_rating":
-            fits = {"performance_rating": 50}
-        elif spec.table in ("dim_status", "dim_work_mode"):
-            fits = {spec.names[0]: 20}
-        not_null = [spec.key, *spec.names]
+        limit = {"dim_job_level": 50, "dim_performance_rating": 50, "dim_status": 20,
+                 "dim_work_mode": 20}.get(spec.table, 100)
+        names = [F.col(n) for n in spec.names]
+        too_long = F.lit(False)
+        for n in names:
+            too_long = too_long | F.coalesce(F.length(n) > limit, F.lit(False))
+        missing = F.col(spec.key).isNull()
+        for n in names:
+            missing = missing | n.isNull()
         if spec.table == "dim_performance_rating":
-            not_null.append("rating_score")
-        parts.append(row_rules(dim, spec.table, not_null=not_null, fits=fits))
-        parts.append(require_unique(dim, [spec.key], spec.table))
-        parts.append(require_unique(dim, list(spec.names), spec.table))
-        parts.append(require_foreign_key(fact, spec.key, dim, spec.key, "fact_employee"))
-    parts.append(require_unique(star["dim_date"], ["date_key"], "dim_date"))
-    parts.append(require_foreign_key(fact, "hire_date_key", star["dim_date"], "date_key",
-                                     "fact_employee"))
-    return parts
+            missing = missing | F.col("rating_score").isNull()
+        parts.append(star[spec.table].select(
+            F.lit(spec.table).alias("table_name"), F.col(spec.key).alias("key"),
+            F.to_json(F.struct(*names)).alias("label"), missing.alias("missing"),
+            too_long.alias("too_long")))
+    dates = star["dim_date"].select(
+        F.lit("dim_date").alias("table_name"), F.col("date_key").alias("key"),
+        F.col("full_date").cast("string").alias("label"),
+        (F.col("date_key").isNull() | F.col("full_date").isNull()).alias("missing"),
+        F.lit(False).alias("too_long"))
+    union = parts[0]
+    for p in [*parts[1:], dates]:
+        union = union.unionByName(p)
+    per_table = union.groupBy("table_name").agg(
+        F.count_if("missing").alias("keys and labels not null"),
+        F.count_if("too_long").alias("labels within length"),
+        (F.count(F.lit(1)) - F.count_distinct("key")).alias("key unique"),
+        (F.count(F.lit(1)) - F.count_distinct("label")).alias("label unique"))
+    rules = ["keys and labels not null", "labels within length", "key unique", "label unique"]
+    return per_table.unpivot(["table_name"], rules, "rule", "violations").select(
+        "table_name", "rule", F.col("violations").cast("long"))
+
+
+def mart_gates(star: Star) -> list[DataFrame]:
+    """Key, NULL, length and reference rules of the eight mart tables, in three jobs."""
+    return [fact_gate(star), require_unique(star.fact, ["employee_id"], "fact_employee"),
+            dimension_gate(star)]
 
 
 def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse: Warehouse,
