@@ -8,8 +8,22 @@ from pyspark.sql import functions as F
 from rosterhouse.schemas import RAW_FIELDS
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads an input read as fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task, and
+    every narrow step after the scan would stay in that task. Large inputs
+    already arrive in many splits and are left as they are, so this never
+    shuffles a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
