@@ -127,7 +127,7 @@ def order_by_categories(df: DataFrame, col: str, order: DataFrame, order_col: st
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, cols: Sequence[str],
-                 chunk: int = 100_000) -> DataFrame:
+                 chunk: int = 100_000, top_n_limit: int = 1_000_000) -> DataFrame:
     """Exactly min(n, rows) rows of ``df[cols]`` drawn uniformly without replacement.
 
     Rows are counted per distinct content first (map-side), each copy then
@@ -135,16 +135,23 @@ def sample_exact(df: DataFrame, n: int, seed: int, cols: Sequence[str],
     Copies of one content are expanded in chunks spread over the cluster, so
     a value repeated by a third of the rows does not land in one task. The
     draw depends only on the seed and the multiset of rows, not on how they
-    are partitioned.
+    are partitioned. A sample of more than ``top_n_limit`` rows is cut from a
+    range-partitioned numbering instead of an in-memory top-n buffer.
     """
     content = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
                                       for c in cols])
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    counted = materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")))
+    total = scalar(counted.agg(F.sum("_c").alias("rows")), "rows") or 0
     chunks = counted.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_c") - 1) / chunk))))
     chunks = chunks.withColumn("_start", F.col("_chunk") * chunk).drop("_chunk")
     spread = chunks.repartition(F.xxhash64(F.lit(seed), content, F.col("_start")))
     copies = spread.withColumn(
         "_copy", F.explode(F.sequence(F.col("_start") + 1, F.least(F.col("_start") + chunk, F.col("_c")))))
+    if total <= n:
+        return copies.select(*cols)
     keyed = copies.withColumn("_h", F.xxhash64(F.lit(seed), content, F.col("_copy")))
-    return keyed.orderBy("_h", *cols, "_copy").limit(n).select(*cols)
+    if n <= top_n_limit:
+        return keyed.orderBy("_h", *cols, "_copy").limit(n).select(*cols)
+    ranked = surrogate_keys(keyed, ["_h", *cols, "_copy"], "_rank", single_task_limit=0, rows=total)
+    return ranked.where(F.col("_rank") <= n).select(*cols)
