@@ -15,7 +15,7 @@ from rosterhouse.sources.warehouse import Warehouse
 from tests.compare import same_rows
 from tests.conftest import data_dir
 
-SCALE = "sf0.01"
+SCALES = ["sf0.01", "odd"]
 TABLES = ["employee_records", "hr_reference_codes", "hr_extract_files"]
 
 # Jobs whose result is read from the mart; they share one build per session.
@@ -32,22 +32,28 @@ STAR_JOBS = {
 
 @pytest.fixture(scope="module")
 def duck():
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(SCALE)}/{t}.parquet')")
-    return con
+    cons = {}
+    for scale in SCALES:
+        con = duckdb.connect()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
+        cons[scale] = con
+    return cons
 
 
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory):
-    raw = read_employee_records(spark, data_dir(SCALE))
-    codes = read_reference_codes(spark, data_dir(SCALE))
-    wh = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-    star = build_star(spark, raw, codes, wh).star
-    return star, clean_employees(raw), codes
+    out = {}
+    for scale in SCALES:
+        raw = read_employee_records(spark, data_dir(scale))
+        codes = read_reference_codes(spark, data_dir(scale))
+        wh = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+        star = build_star(spark, raw, codes, wh).star
+        out[scale] = (star, clean_employees(raw), codes)
+    return out
 
 
-def spark_result(name, spark, built):
+def spark_result(name, spark, built, scale):
     star, clean, codes = built
     if name in STAR_JOBS:
         return STAR_JOBS[name](star, clean, codes)
@@ -56,13 +62,14 @@ def spark_result(name, spark, built):
     fn = getattr(reports, name, None)
     if fn is not None and name not in ("mart_table_counts",):
         return fn(star)
-    return getattr(jobs, name)(spark, data_dir(SCALE))
+    return getattr(jobs, name)(spark, data_dir(scale))
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(name, spark, duck, built):
-    expected = duck.execute(ORACLE_SQL[name]).fetchall()
-    df = spark_result(name, spark, built)
+def test_matches_reference_sql(name, scale, spark, duck, built):
+    expected = duck[scale].execute(ORACLE_SQL[name]).fetchall()
+    df = spark_result(name, spark, built[scale], scale)
     actual = [tuple(r) for r in df.collect()]
     ok, why = same_rows(actual, expected)
     assert ok, f"{name}: {why}"
