@@ -31,7 +31,7 @@ from rosterhouse.functions.quantiles import (
     interpolate, quantile_aggs, value_histogram, with_ranks,
 )
 from rosterhouse.operators.relational import (
-    first_per_group, materialize, scalar, sized_broadcast,
+    first_per_group, materialize, scalar, small_lookup,
 )
 from rosterhouse.schemas import CLEAN_COLUMNS
 
@@ -96,13 +96,11 @@ class CleaningStats:
 def cleaning_stats(raw: DataFrame) -> CleaningStats:
     """Computes and materializes the medians and modes; they are small."""
     hist = materialize(positive_salary_histogram(raw))
-    medians = materialize(group_salary_medians(raw, hist=hist))
-    modes = materialize(department_rating_modes(raw))
-    return CleaningStats(
-        group_medians=sized_broadcast(medians),
-        global_median=scalar(global_salary_median(raw, hist=hist), "global_median"),
-        rating_modes=sized_broadcast(modes),
-    )
+    medians, _ = small_lookup(group_salary_medians(raw, hist=hist))
+    global_median = scalar(global_salary_median(raw, hist=hist), "global_median")
+    hist.unpersist()
+    modes, _ = small_lookup(department_rating_modes(raw))
+    return CleaningStats(group_medians=medians, global_median=global_median, rating_modes=modes)
 
 
 def impute_group_median(df: DataFrame, stats: CleaningStats, col: str = "salary",

@@ -20,7 +20,7 @@ from rosterhouse.functions.columns import count_where, pct
 from rosterhouse.operators.cleaning import (
     department_rating_modes, global_salary_median, group_salary_medians,
 )
-from rosterhouse.operators.relational import scalar, sized_broadcast
+from rosterhouse.operators.relational import scalar, sized_broadcast, small_lookup
 from rosterhouse.schemas import RAW_COLUMNS
 
 
@@ -159,8 +159,8 @@ def salary_imputation_audit(raw: DataFrame) -> DataFrame:
                  .agg(count_where(F.col("salary") <= 0).alias("imputed_rows"),
                       count_where(F.col("salary") > 0).alias("valid_rows"))
                  .where(F.col("imputed_rows") > 0))
-    medians = sized_broadcast(group_salary_medians(raw).select("department", "job_level",
-                                                               "group_median").checkpoint())
+    medians, _ = small_lookup(group_salary_medians(raw).select("department", "job_level",
+                                                              "group_median"))
     global_median = scalar(global_salary_median(raw), "global_median")
     joined = groups.join(medians, ["department", "job_level"], "left")
     use_group = F.col("group_median").isNotNull()

@@ -28,6 +28,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def small_lookup(df: DataFrame, local_limit: int = 100_000,
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+    """A small aggregate ready to join, with its row count.
+
+    The aggregate is computed once. Up to ``local_limit`` rows it is brought
+    into the plan as a local relation and broadcast, so nothing stays cached
+    between jobs; up to ``max_rows`` it stays cached and is broadcast; beyond
+    that it stays cached and joins by shuffle.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    if n <= local_limit:
+        local = df.sparkSession.createDataFrame(kept.collect(), kept.schema)
+        kept.unpersist()
+        return F.broadcast(local), n
+    return (F.broadcast(kept) if n <= max_rows else kept), n
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                     rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows.

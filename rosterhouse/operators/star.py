@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterhouse.config import BROADCAST_ROW_LIMIT, LENGTH_LIMITS, RATING_LIST, SNAPSHOT_DATE
 from rosterhouse.functions.columns import date_key, month_name
 from rosterhouse.operators.cleaning import CleaningStats, apply_cleaning
-from rosterhouse.operators.relational import materialize, sized_broadcast, surrogate_keys
+from rosterhouse.operators.relational import sized_broadcast, small_lookup, surrogate_keys
 from rosterhouse.schemas import FACT_COLUMNS, RAW_COLUMNS
 
 # Columns of the cleaned row that must be present to publish it.
@@ -40,10 +40,12 @@ def rating_scores(codes: DataFrame) -> DataFrame:
 
 
 def id_versions(distinct_raw: DataFrame) -> DataFrame:
-    """Distinct raw rows per non-NULL employee id."""
-    return (distinct_raw.where(F.col("employee_id").isNotNull())
-                        .groupBy("employee_id")
-                        .agg(F.count(F.lit(1)).alias("_versions")))
+    """Distinct raw rows per employee id.
+
+    No filter is applied to the distinct rows, so Spark reuses their shuffle
+    instead of deduplicating twice; a NULL id never matches the join back.
+    """
+    return distinct_raw.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_versions"))
 
 
 def quarantine_reason(required: list[str] = REQUIRED_COLUMNS) -> Column:
@@ -62,13 +64,17 @@ def quarantine_reason(required: list[str] = REQUIRED_COLUMNS) -> Column:
 
 
 def classify_rows(raw: DataFrame, codes: DataFrame, stats: CleaningStats,
-                  cleaned_at: dt.datetime, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+                  cleaned_at: dt.datetime, as_of: dt.date = SNAPSHOT_DATE,
+                  already_distinct: bool = False) -> DataFrame:
     """Distinct raw rows, cleaned, with ``reason`` (NULL when publishable).
 
     Columns: the clean columns, ``rating_score``, ``reason`` and the raw
-    columns prefixed ``raw_``.
+    columns prefixed ``raw_``. Pass ``already_distinct`` when ``raw`` is a
+    stored deduplicated table, so the rows are not deduplicated again.
     """
-    distinct_raw = raw.select(*RAW_COLUMNS).distinct()
+    distinct_raw = raw.select(*RAW_COLUMNS)
+    if not already_distinct:
+        distinct_raw = distinct_raw.distinct()
     with_versions = distinct_raw.join(id_versions(distinct_raw), "employee_id", "left")
     prefixed = with_versions.select(*RAW_COLUMNS, "_versions",
                                     *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS])
@@ -135,7 +141,7 @@ def keyed_members(members: DataFrame) -> DataFrame:
     limit are numbered by one window per dimension, larger ones by the range
     partitioned numbering of :func:`surrogate_keys`.
     """
-    members = materialize(members)
+    members, _ = small_lookup(members)
     sizes = {r["dim"]: r["n"] for r in members.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
     small = [d for d, n in sizes.items() if n <= BROADCAST_ROW_LIMIT]
     large = [d for d, n in sizes.items() if n > BROADCAST_ROW_LIMIT]

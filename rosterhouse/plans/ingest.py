@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterhouse.config import AGE_OVER_EXPERIENCE, SNAPSHOT_DATE
-from rosterhouse.operators.cleaning import clean_employees, run_timestamp
+from rosterhouse.operators.cleaning import apply_cleaning, cleaning_stats, run_timestamp
 from rosterhouse.operators.constraints import enforce, row_rules
 from rosterhouse.operators.quality import clean_layer_checks, mart_checks
 from rosterhouse.plans.mart import MART, build_star
@@ -93,7 +93,9 @@ def refresh_warehouse(spark: SparkSession, files: DataFrame, codes: DataFrame,
     load = load_extracts(spark, files, warehouse, run_id)
 
     raw = warehouse.read(RAW, RAW_TABLE).select(*RAW_COLUMNS)
-    clean_staged = warehouse.stage(CLEAN, CLEAN_TABLE, clean_employees(raw, cleaned_at, as_of), run_id)
+    stats = cleaning_stats(raw)
+    clean_staged = warehouse.stage(CLEAN, CLEAN_TABLE, apply_cleaning(raw, stats, cleaned_at, as_of),
+                                   run_id)
     clean = warehouse.read_staged(clean_staged)
     enforce(clean_gates(raw, clean))
     checks = warehouse.stage(CLEAN, "clean_layer_checks", clean_layer_checks(raw, clean, codes, as_of),
@@ -101,7 +103,7 @@ def refresh_warehouse(spark: SparkSession, files: DataFrame, codes: DataFrame,
     warehouse.publish(run_id, [clean_staged, checks])
 
     published_raw = warehouse.read(RAW, RAW_TABLE).select(*RAW_COLUMNS)
-    build = build_star(spark, published_raw, codes, warehouse, cleaned_at, as_of, run_id)
+    build = build_star(spark, published_raw, codes, warehouse, cleaned_at, as_of, run_id, stats=stats)
     mart_report = warehouse.stage(
         MART, "mart_checks",
         mart_checks(build.star.tables, warehouse.read(CLEAN, CLEAN_TABLE), build.star.rows), run_id)

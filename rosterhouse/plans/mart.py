@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterhouse.config import SNAPSHOT_DATE
-from rosterhouse.operators.cleaning import cleaning_stats, run_timestamp
+from rosterhouse.operators.cleaning import CleaningStats, cleaning_stats, run_timestamp
 from rosterhouse.operators.constraints import enforce, require_unique, row_rules
 from rosterhouse.operators.quality import MART_KEYS
 from rosterhouse.operators.relational import sized_broadcast
@@ -24,7 +24,7 @@ from rosterhouse.operators.star import (
     DIMENSIONS, Star, build_dimensions, classify_rows, fact_employee, publishable_rows,
     quarantine_rows,
 )
-from rosterhouse.schemas import DIMENSION_TABLES, FACT_COLUMNS, MART_TABLES
+from rosterhouse.schemas import DIMENSION_TABLES, FACT_COLUMNS, MART_TABLES, RAW_COLUMNS
 from rosterhouse.sources.warehouse import StagedTable, Warehouse
 
 MART = "mart"
@@ -101,7 +101,8 @@ def mart_gates(star: Star) -> list[DataFrame]:
 
 def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse: Warehouse,
                cleaned_at: dt.datetime | None = None, as_of: dt.date = SNAPSHOT_DATE,
-               run_id: str | None = None, collect_statistics: bool = True) -> StarBuild:
+               run_id: str | None = None, collect_statistics: bool = True,
+               stats: CleaningStats | None = None) -> StarBuild:
     """Builds, checks and publishes the mart and its quarantine from the raw layer.
 
     Raises :class:`GateError` and publishes nothing if a gate fails; readers
@@ -109,11 +110,16 @@ def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse:
     """
     run_id = run_id or warehouse.new_run_id()
     cleaned_at = cleaned_at or run_timestamp()
-    stats = cleaning_stats(raw)
+    stats = stats or cleaning_stats(raw)
 
+    # Exact repeats count once; the deduplicated rows are stored so that the id
+    # version counts and the cleaning both read them without a second shuffle.
+    distinct = warehouse.stage("work", "distinct_raw", raw.select(*RAW_COLUMNS).distinct(), run_id,
+                               count=False)
     classified = warehouse.stage("work", "classified_rows",
-                                 classify_rows(raw, codes, stats, cleaned_at, as_of), run_id,
-                                 count=False)
+                                 classify_rows(warehouse.read_staged(distinct), codes, stats,
+                                               cleaned_at, as_of, already_distinct=True),
+                                 run_id, count=False)
     classified_df = warehouse.read_staged(classified)
     publishable = publishable_rows(classified_df)
 
