@@ -245,11 +245,17 @@ def _hires_by(star: Star, by: Sequence[str], dims: Sequence[str]) -> DataFrame:
 
 def hires_over_time(star: Star) -> DataFrame:
     """Hires per calendar month of the calendar dimension, 0 for months without hires."""
-    months = star["dim_date"].select("year", "month").distinct()
-    counts = _hires_by(star, ["year", "month"], [])
-    return (months.join(counts, ["year", "month"], "left")
-                  .select("year", "month", F.coalesce("hires", F.lit(0)).cast("long").alias("hires"))
-                  .orderBy("year", "month"))
+    return hires_by_period(star, "month")
+
+
+def hires_by_period(star: Star, grain: str = "month") -> DataFrame:
+    """Hires per calendar year, quarter or month of the calendar, 0 for periods without hires."""
+    keys = {"year": ["year"], "quarter": ["year", "quarter"], "month": ["year", "month"]}[grain]
+    periods = star["dim_date"].select(*keys).distinct()
+    counts = _hires_by(star, keys, [])
+    return (periods.join(counts, keys, "left")
+                   .select(*keys, F.coalesce("hires", F.lit(0)).cast("long").alias("hires"))
+                   .orderBy(*keys))
 
 
 def hiring_seasonality(star: Star) -> DataFrame:

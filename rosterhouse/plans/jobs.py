@@ -105,21 +105,39 @@ def mart_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return published_star(spark, base_dir).quarantine
 
 
-def _dimension(name: str):
-    def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        return published_star(spark, base_dir)[name]
-    run.__name__ = name
-    run.__doc__ = f"The published {name} table of a fresh mart build."
-    return run
+def dim_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department dimension: one key per department label, in label order."""
+    return published_star(spark, base_dir)["dim_department"]
 
 
-dim_department = _dimension("dim_department")
-dim_job_level = _dimension("dim_job_level")
-dim_location = _dimension("dim_location")
-dim_performance_rating = _dimension("dim_performance_rating")
-dim_status = _dimension("dim_status")
-dim_work_mode = _dimension("dim_work_mode")
-dim_date = _dimension("dim_date")
+def dim_job_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job level dimension, numbered alphabetically rather than by seniority."""
+    return published_star(spark, base_dir)["dim_job_level"]
+
+
+def dim_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location dimension keyed by (country, city)."""
+    return published_star(spark, base_dir)["dim_location"]
+
+
+def dim_performance_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating dimension with the score of each rating label."""
+    return published_star(spark, base_dir)["dim_performance_rating"]
+
+
+def dim_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employment status dimension."""
+    return published_star(spark, base_dir)["dim_status"]
+
+
+def dim_work_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work mode dimension (on-site, hybrid, remote)."""
+    return published_star(spark, base_dir)["dim_work_mode"]
+
+
+def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap-free calendar from the first to the last published hire date."""
+    return published_star(spark, base_dir)["dim_date"]
 
 
 def mart_table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,43 +307,130 @@ def raw_key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reports over the star -------------------------------------------------------
 
-def _report(fn, name: str, with_codes: bool = False, with_clean: bool = False):
-    def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        star = published_star(spark, base_dir)
-        if with_codes:
-            return fn(star, read_reference_codes(spark, base_dir))
-        if with_clean:
-            return fn(star, clean_rows(read_employee_records(spark, base_dir)))
-        return fn(star)
-    run.__name__ = name
-    run.__doc__ = (fn.__doc__ or "") + "\n\nRuns over a fresh mart build of the tables in base_dir."
-    return run
-
-
-headcount_salary_by_department = _report(reports.headcount_salary_by_department,
-                                         "headcount_salary_by_department")
-kpi_overview = _report(reports.kpi_overview, "kpi_overview")
-headcount_by_department = _report(reports.headcount_by_department, "headcount_by_department")
-workforce_by_location = _report(reports.workforce_by_location, "workforce_by_location")
-workforce_by_level = _report(reports.workforce_by_level, "workforce_by_level", with_codes=True)
-status_distribution = _report(reports.status_distribution, "status_distribution")
-work_mode_distribution = _report(reports.work_mode_distribution, "work_mode_distribution")
-age_distribution = _report(reports.age_distribution, "age_distribution")
-salary_by_department = _report(reports.salary_by_department, "salary_by_department")
-salary_benchmark_by_level = _report(reports.salary_benchmark_by_level, "salary_benchmark_by_level")
-salary_by_tenure_band = _report(reports.salary_by_tenure_band, "salary_by_tenure_band")
-payroll_cost_by_department = _report(reports.payroll_cost_by_department,
-                                     "payroll_cost_by_department")
-performance_distribution = _report(reports.performance_distribution, "performance_distribution")
-rating_by_department = _report(reports.rating_by_department, "rating_by_department")
-hires_over_time = _report(reports.hires_over_time, "hires_over_time")
-hiring_seasonality = _report(reports.hiring_seasonality, "hiring_seasonality")
-hires_by_department_year = _report(reports.hires_by_department_year, "hires_by_department_year")
-hires_by_location_year = _report(reports.hires_by_location_year, "hires_by_location_year")
-workforce_growth = _report(reports.workforce_growth, "workforce_growth")
-level_work_mode_matrix = _report(reports.level_work_mode_matrix, "level_work_mode_matrix")
-department_scorecard = _report(reports.department_scorecard, "department_scorecard",
-                               with_clean=True)
+def headcount_salary_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount and average repaired salary per department, through the star."""
+    star = published_star(spark, base_dir)
+    return reports.headcount_salary_by_department(star)
+
+
+def kpi_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline KPIs: headcount, payroll, mean pay, tenure, age, experience, rating, share active."""
+    star = published_star(spark, base_dir)
+    return reports.kpi_overview(star)
+
+
+def headcount_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount per department with its share of the workforce."""
+    star = published_star(spark, base_dir)
+    return reports.headcount_by_department(star)
+
+
+def workforce_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount per country and city."""
+    star = published_star(spark, base_dir)
+    return reports.workforce_by_location(star)
+
+
+def workforce_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job-level pyramid in business order."""
+    star = published_star(spark, base_dir)
+    return reports.workforce_by_level(star, read_reference_codes(spark, base_dir))
+
+
+def status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount and share per employment status."""
+    star = published_star(spark, base_dir)
+    return reports.status_distribution(star)
+
+
+def work_mode_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount and share per work mode."""
+    star = published_star(spark, base_dir)
+    return reports.work_mode_distribution(star)
+
+
+def age_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount per five-year age band."""
+    star = published_star(spark, base_dir)
+    return reports.age_distribution(star)
+
+
+def salary_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean salary per department, ranked."""
+    star = published_star(spark, base_dir)
+    return reports.salary_by_department(star)
+
+
+def salary_benchmark_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount, mean and quartiles of salary per job level."""
+    star = published_star(spark, base_dir)
+    return reports.salary_benchmark_by_level(star)
+
+
+def salary_by_tenure_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean salary per tenure band, every band shown."""
+    star = published_star(spark, base_dir)
+    return reports.salary_by_tenure_band(star)
+
+
+def payroll_cost_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total payroll per department and its share."""
+    star = published_star(spark, base_dir)
+    return reports.payroll_cost_by_department(star)
+
+
+def performance_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount and share per rating, with its score."""
+    star = published_star(spark, base_dir)
+    return reports.performance_distribution(star)
+
+
+def rating_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating score per department."""
+    star = published_star(spark, base_dir)
+    return reports.rating_by_department(star)
+
+
+def hires_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hires per calendar month, months without hires as zero."""
+    star = published_star(spark, base_dir)
+    return reports.hires_over_time(star)
+
+
+def hiring_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hires per quarter of the year with each quarter's share."""
+    star = published_star(spark, base_dir)
+    return reports.hiring_seasonality(star)
+
+
+def hires_by_department_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hires per year and department with the share within the year."""
+    star = published_star(spark, base_dir)
+    return reports.hires_by_department_year(star)
+
+
+def hires_by_location_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hires per year and location."""
+    star = published_star(spark, base_dir)
+    return reports.hires_by_location_year(star)
+
+
+def workforce_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hires per year, running total and year-on-year change."""
+    star = published_star(spark, base_dir)
+    return reports.workforce_growth(star)
+
+
+def level_work_mode_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount for every job level and work mode pair, zero-filled."""
+    star = published_star(spark, base_dir)
+    return reports.level_work_mode_matrix(star)
+
+
+def department_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department: headcount, pay, rating, tenure, share active and share corrected."""
+    star = published_star(spark, base_dir)
+    return reports.department_scorecard(star, clean_rows(read_employee_records(spark, base_dir)))
 
 
 def high_performers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -135,3 +135,26 @@ def test_reports_agree_with_fact(spark, tmp_path_factory):
                                   {"status_name": "Active"}).collect()
     assert sum(r["n"] for r in filtered) == star.fact.join(
         star["dim_status"].where("status_name = 'Active'"), "status_key").count()
+
+
+def test_published_tables_register_in_catalog(small, spark):
+    from rosterhouse.sources.catalog import register_published
+    _, _, wh, _ = small
+    names = register_published(spark, wh, prefix="t_", analyze=True)
+    assert "t_mart.fact_employee" in names
+    assert spark.sql("SELECT count(*) FROM t_mart.fact_employee").first()[0] == 3
+    stats = [r for r in spark.sql("DESCRIBE EXTENDED t_mart.fact_employee").collect()
+             if r[0] == "Statistics"]
+    assert stats and "rows" in stats[0][1]
+    again = register_published(spark, wh, prefix="t_")
+    assert set(again) == set(names)
+
+
+def test_hires_by_period_grains_agree(spark, tmp_path_factory):
+    raw = read_employee_records(spark, data_dir("sf0.001"))
+    codes = read_reference_codes(spark, data_dir("sf0.001"))
+    star = build_star(spark, raw, codes, Warehouse(spark, str(tmp_path_factory.mktemp("wh3"))),
+                      collect_statistics=False).star
+    n = star.fact.count()
+    for grain in ("year", "quarter", "month"):
+        assert sum(r["hires"] for r in reports.hires_by_period(star, grain).collect()) == n
