@@ -33,6 +33,43 @@ def with_ranks(hist: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
                 .withColumn("_n", F.sum("_c").over(part)))
 
 
+def with_ranks_distributed(hist: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Same columns as :func:`with_ranks`, without sorting a whole group in one task.
+
+    The histogram is range partitioned on (groups, value), so each task holds a
+    contiguous slice of the sorted order; running counts are taken within each
+    slice and shifted by the counts of the slices before it, which come from a
+    table of one row per (group, slice).
+    """
+    keys = [*groups, "_v"]
+    ranged = (hist.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+                  .withColumn("_part", F.spark_partition_id()))
+    ranged = ranged.checkpoint(eager=True)  # pins the slice ids the offsets refer to
+    totals = ranged.groupBy(*groups, "_part").agg(F.sum("_c").alias("_pc"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (totals.withColumn("_off", F.coalesce(F.sum("_pc").over(before), F.lit(0)))
+                     .withColumn("_n", F.sum("_pc").over(Window.partitionBy(*groups)))
+                     .drop("_pc"))
+    running = (Window.partitionBy("_part", *groups).orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.join(offsets, [*groups, "_part"])
+                  .withColumn("_cum", F.sum("_c").over(running) + F.col("_off"))
+                  .drop("_part", "_off"))
+
+
+# Histograms with more distinct (group, value) pairs than this are ranked by slices.
+SINGLE_TASK_VALUES = 2_000_000
+
+
+def ranked_histogram(hist: DataFrame, groups: Sequence[str] = (), rows: int | None = None,
+                     single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
+    """Ranks a histogram, by one window per group when it is small, by slices otherwise."""
+    n = hist.count() if rows is None else rows
+    if n <= single_task_values:
+        return with_ranks(hist, groups)
+    return with_ranks_distributed(hist, groups)
+
+
 def _covers(rank: Column) -> Column:
     # A distinct value holds the 0-based order statistics [_cum - _c, _cum - 1].
     return (F.col("_cum") - F.col("_c") <= rank) & (F.col("_cum") > rank)
@@ -60,13 +97,18 @@ def interpolate(df: DataFrame, probs: Mapping[str, float]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, float],
-                    groups: Sequence[str] = ()) -> DataFrame:
+                    groups: Sequence[str] = (), single_task_values: int | None = None) -> DataFrame:
     """Quantiles of ``value`` per group: columns groups, ``n`` and one per name in ``probs``.
 
     NULL values are ignored. Without groups the result has exactly one row, with
-    NULL quantiles when there is no value.
+    NULL quantiles when there is no value. When ``single_task_values`` is given,
+    the histogram is counted and ranked by slices if it is larger.
     """
-    ranked = with_ranks(value_histogram(df, value, groups), groups)
+    hist = value_histogram(df, value, groups)
+    if single_task_values is None:
+        ranked = with_ranks(hist, groups)
+    else:
+        ranked = ranked_histogram(hist, groups, single_task_values=single_task_values)
     return interpolate(ranked.groupBy(*groups).agg(*quantile_aggs(probs)), probs)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from rosterhouse.config import AGE_OVER_EXPERIENCE, SNAPSHOT_DATE
 from rosterhouse.functions.columns import parse_date_strict, tenure_years
 from rosterhouse.functions.quantiles import (
-    interpolate, quantile_aggs, value_histogram, with_ranks,
+    interpolate, quantile_aggs, ranked_histogram, value_histogram, with_ranks,
 )
 from rosterhouse.operators.relational import (
     first_per_group, materialize, scalar, small_lookup,
@@ -56,21 +56,24 @@ def positive_salary_histogram(raw: DataFrame, value: str = "salary") -> DataFram
 
 
 def group_salary_medians(raw: DataFrame, value: str = "salary",
-                         hist: DataFrame | None = None) -> DataFrame:
+                         hist: DataFrame | None = None, hist_rows: int | None = None) -> DataFrame:
     """Median positive salary per (department, job level) with both keys present."""
     hist = positive_salary_histogram(raw, value) if hist is None else hist
     keyed = hist.where(F.col("department").isNotNull() & F.col("job_level").isNotNull())
-    medians = interpolate(with_ranks(keyed, SALARY_GROUP).groupBy(*SALARY_GROUP)
+    ranked = with_ranks(keyed, SALARY_GROUP) if hist_rows is None else ranked_histogram(
+        keyed, SALARY_GROUP, rows=hist_rows)
+    medians = interpolate(ranked.groupBy(*SALARY_GROUP)
                           .agg(*quantile_aggs({"group_median": 0.5})), {"group_median": 0.5})
     return medians.select(*SALARY_GROUP, "group_median", F.col("n").alias("valid_rows"))
 
 
 def global_salary_median(raw: DataFrame, value: str = "salary",
-                         hist: DataFrame | None = None) -> DataFrame:
+                         hist: DataFrame | None = None, hist_rows: int | None = None) -> DataFrame:
     """One row: the median of all positive salaries (NULL if there are none)."""
     hist = positive_salary_histogram(raw, value) if hist is None else hist
     merged = hist.groupBy("_v").agg(F.sum("_c").alias("_c"))
-    return interpolate(with_ranks(merged).groupBy().agg(*quantile_aggs({"global_median": 0.5})),
+    ranked = with_ranks(merged) if hist_rows is None else ranked_histogram(merged, rows=hist_rows)
+    return interpolate(ranked.groupBy().agg(*quantile_aggs({"global_median": 0.5})),
                        {"global_median": 0.5})
 
 
@@ -96,8 +99,10 @@ class CleaningStats:
 def cleaning_stats(raw: DataFrame) -> CleaningStats:
     """Computes and materializes the medians and modes; they are small."""
     hist = materialize(positive_salary_histogram(raw))
-    medians, _ = small_lookup(group_salary_medians(raw, hist=hist))
-    global_median = scalar(global_salary_median(raw, hist=hist), "global_median")
+    # Distinct (department, level, salary) rows bound every later sort; large ones rank by slices.
+    hist_rows = hist.count()
+    medians, _ = small_lookup(group_salary_medians(raw, hist=hist, hist_rows=hist_rows))
+    global_median = scalar(global_salary_median(raw, hist=hist, hist_rows=hist_rows), "global_median")
     hist.unpersist()
     modes, _ = small_lookup(department_rating_modes(raw))
     return CleaningStats(group_medians=medians, global_median=global_median, rating_modes=modes)

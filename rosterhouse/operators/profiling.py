@@ -19,9 +19,10 @@ from rosterhouse.config import (
 )
 from rosterhouse.functions.columns import count_where, mean, parse_date, pct, tenure_years
 from rosterhouse.functions.quantiles import (
-    exact_quantiles, interpolate, quantile_aggs, value_histogram, with_ranks,
+    SINGLE_TASK_VALUES, exact_quantiles, interpolate, quantile_aggs, ranked_histogram,
+    value_histogram,
 )
-from rosterhouse.operators.relational import pivot_count, sample_exact, scalar, share_of_total
+from rosterhouse.operators.relational import pivot_count, sample_exact, share_of_total
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -58,7 +59,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in cols])).alias("s")).select("s.column_name", "s.value")
     quarts = exact_quantiles(stacked, "value", {"q25": 0.25, "median": 0.5, "q75": 0.75},
-                             ["column_name"])
+                             ["column_name"], single_task_values=SINGLE_TASK_VALUES)
     moments = stacked.where(F.col("value").isNotNull()).groupBy("column_name").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
@@ -195,7 +196,8 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     Works on the (group, value) histogram, so rows that repeat a value cost
     nothing beyond their count.
     """
-    ranked = with_ranks(value_histogram(df.where(F.col(group).isNotNull()), value, [group]), [group])
+    ranked = ranked_histogram(value_histogram(df.where(F.col(group).isNotNull()), value, [group]),
+                              [group])
     quarts = interpolate(ranked.groupBy(group).agg(*quantile_aggs(QUARTILES)), QUARTILES)
     fences = quarts.select(group, "n", "q1", "median", "q3",
                            (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
@@ -308,9 +310,9 @@ def key_findings(df: DataFrame) -> DataFrame:
     long = long.select("metric", "value",
                        F.when(F.col("metric").isin(defects), pct("value", "_rows")).alias("pct"))
     median = exact_quantiles(df.where(F.col("salary") > 0), F.col("salary").cast("double"),
-                             {"m": 0.5}).select(F.lit("Median Salary (valid)").alias("metric"),
-                                               F.col("m").alias("value"),
-                                               F.lit(None).cast("double").alias("pct"))
+                             {"m": 0.5}, single_task_values=SINGLE_TASK_VALUES)
+    median = median.select(F.lit("Median Salary (valid)").alias("metric"), F.col("m").alias("value"),
+                           F.lit(None).cast("double").alias("pct"))
     order = {m: i for i, m in enumerate(plain + ["Median Salary (valid)"] + defects)}
     out = long.unionByName(median)
     ord_col = F.lit(None)
@@ -376,7 +378,7 @@ def raw_quantiles(df: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     ]
     stacked = (df.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("s"))
                  .select("s.metric", "s.value"))
-    q = exact_quantiles(stacked, "value", QUARTILES, ["metric"])
+    q = exact_quantiles(stacked, "value", QUARTILES, ["metric"], single_task_values=SINGLE_TASK_VALUES)
 
     def pick(metric: str, col: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col(col)))

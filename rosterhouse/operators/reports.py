@@ -16,7 +16,7 @@ from rosterhouse.config import (
     ACTIVE_STATUS, AGE_BAND_WIDTH, HIGH_PERFORMER_SCORE, JOB_LEVEL_LIST, TENURE_BAND_EDGES,
 )
 from rosterhouse.functions.columns import count_where, mean, pct
-from rosterhouse.functions.quantiles import exact_quantiles
+from rosterhouse.functions.quantiles import SINGLE_TASK_VALUES, exact_quantiles
 from rosterhouse.operators.relational import share_of_total, sized_broadcast
 from rosterhouse.operators.star import Star
 
@@ -169,13 +169,16 @@ def salary_benchmark_by_level(star: Star) -> DataFrame:
     means = df.groupBy("job_level_name").agg(F.count(F.lit(1)).alias("headcount"),
                                              mean("salary").alias("avg_salary"))
     quarts = exact_quantiles(df, "salary", {"q1": 0.25, "median": 0.5, "q3": 0.75},
-                             ["job_level_name"]).drop("n")
+                             ["job_level_name"], single_task_values=SINGLE_TASK_VALUES).drop("n")
     return (means.join(quarts, "job_level_name", "left")
                  .select("job_level_name", "headcount", "avg_salary", "q1", "median", "q3")
                  .orderBy("job_level_name"))
 
 
-def tenure_bands(edges: Sequence[float] = TENURE_BAND_EDGES) -> list[tuple[str, int, float | None, float | None]]:
+Band = tuple[str, int, float | None, float | None]
+
+
+def tenure_bands(edges: Sequence[float] = TENURE_BAND_EDGES) -> list[Band]:
     """(label, order, lower, upper) of left-closed bands; the first and last are open."""
     bands = [(f"<{edges[0]}", 1, None, float(edges[0]))]
     for i in range(len(edges) - 1):
@@ -304,7 +307,8 @@ def department_scorecard(star: Star, clean: DataFrame) -> DataFrame:
         pct(count_where(F.col("status_name") == ACTIVE_STATUS), F.count(F.lit(1))).alias("active_pct"))
     corrected = (clean.where(F.col("department").isNotNull())
                       .groupBy(F.col("department").alias("department_name"))
-                      .agg(pct(count_where(F.col("was_corrected")), F.count(F.lit(1))).alias("corrected_pct")))
+                      .agg(pct(count_where(F.col("was_corrected")), F.count(F.lit(1)))
+                           .alias("corrected_pct")))
     return published.join(corrected, "department_name", "left").orderBy("department_name")
 
 

@@ -102,3 +102,25 @@ def test_distributed_keys_equal_window_keys(spark):
     ok, why = same_rows([tuple(r) for r in large.select("k1", "k2", "key").collect()],
                         [tuple(r) for r in small.select("k1", "k2", "key").collect()])
     assert ok, why
+
+
+def test_sliced_ranking_equals_single_window(spark):
+    from rosterhouse.functions.quantiles import (
+        interpolate, quantile_aggs, ranked_histogram, value_histogram, with_ranks,
+    )
+    rng = np.random.default_rng(11)
+    # One hot group holding most rows, as a skewed department would.
+    rows = [("hot" if i % 10 else f"g{i % 3}", float(rng.integers(0, 5000))) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75}
+    hist = value_histogram(df, "v", ["g"])
+    one = interpolate(with_ranks(hist, ["g"]).groupBy("g").agg(*quantile_aggs(probs)), probs)
+    sliced = interpolate(ranked_histogram(hist, ["g"], single_task_values=0).groupBy("g")
+                         .agg(*quantile_aggs(probs)), probs)
+    ok, why = same_rows([tuple(r) for r in sliced.collect()], [tuple(r) for r in one.collect()])
+    assert ok, why
+    merged = hist.groupBy("_v").agg(F.sum("_c").alias("_c"))
+    g_one = interpolate(with_ranks(merged).groupBy().agg(*quantile_aggs(probs)), probs).first()
+    g_sliced = interpolate(ranked_histogram(merged, single_task_values=0).groupBy()
+                           .agg(*quantile_aggs(probs)), probs).first()
+    assert tuple(g_one) == tuple(g_sliced)
