@@ -20,6 +20,7 @@ shuffled by cleaning.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -98,14 +99,22 @@ class CleaningStats:
 
 def cleaning_stats(raw: DataFrame) -> CleaningStats:
     """Computes and materializes the medians and modes; they are small."""
-    hist = materialize(positive_salary_histogram(raw))
-    # Distinct (department, level, salary) rows bound every later sort; large ones rank by slices.
-    hist_rows = hist.count()
-    medians, _ = small_lookup(group_salary_medians(raw, hist=hist, hist_rows=hist_rows))
-    global_median = scalar(global_salary_median(raw, hist=hist, hist_rows=hist_rows), "global_median")
-    hist.unpersist()
-    modes, _ = small_lookup(department_rating_modes(raw))
-    return CleaningStats(group_medians=medians, global_median=global_median, rating_modes=modes)
+    def medians():
+        hist = materialize(positive_salary_histogram(raw))
+        # Distinct (department, level, salary) rows bound every later sort; large ones rank by slices.
+        hist_rows = hist.count()
+        group, _ = small_lookup(group_salary_medians(raw, hist=hist, hist_rows=hist_rows))
+        overall = scalar(global_salary_median(raw, hist=hist, hist_rows=hist_rows), "global_median")
+        hist.unpersist()
+        return group, overall
+
+    # The salary medians and the rating modes are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        salary = pool.submit(medians)
+        modes = pool.submit(lambda: small_lookup(department_rating_modes(raw))[0])
+        group_medians, global_median = salary.result()
+        return CleaningStats(group_medians=group_medians, global_median=global_median,
+                             rating_modes=modes.result())
 
 
 def impute_group_median(df: DataFrame, stats: CleaningStats, col: str = "salary",

@@ -98,7 +98,8 @@ def publish_clean_by_hire_year(spark: SparkSession, base_dir: str) -> DataFrame:
 # Mart ------------------------------------------------------------------------
 
 def build_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    return published_star(spark, base_dir).fact
+    """Builds, gates and publishes the mart with its column statistics; returns the fact."""
+    return published_star(spark, base_dir, collect_statistics=True).fact
 
 
 def mart_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

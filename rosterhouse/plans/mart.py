@@ -123,12 +123,10 @@ def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse:
     classified_df = warehouse.read_staged(classified)
     publishable = publishable_rows(classified_df)
 
-    staged: dict[str, StagedTable] = {}
-    staged["mart_quarantine"] = warehouse.stage(MART, "mart_quarantine",
-                                                quarantine_rows(classified_df), run_id)
     dims = build_dimensions(publishable, codes)
-    for name in DIMENSION_TABLES:
-        staged[name] = warehouse.stage(MART, name, dims[name], run_id)
+    staged: dict[str, StagedTable] = warehouse.stage_many(
+        MART, {"mart_quarantine": quarantine_rows(classified_df),
+               **{name: dims[name] for name in DIMENSION_TABLES}}, run_id)
     dims_read = {n: warehouse.read_staged(staged[n]) for n in DIMENSION_TABLES}
     dim_rows = {n: staged[n].rows for n in DIMENSION_TABLES}
     staged["fact_employee"] = warehouse.stage(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,6 +66,14 @@ class Warehouse:
         rows = int(observed.get["rows"]) if count else -1
         return StagedTable(layer, name, path, rows)
 
+    def stage_many(self, layer: str, tables: dict[str, DataFrame], run_id: str,
+                   parallel: int = 8) -> dict[str, StagedTable]:
+        """Stages independent tables as concurrent Spark jobs; small ones then share the cluster."""
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = {name: pool.submit(self.stage, layer, name, df, run_id)
+                       for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def read_staged(self, staged: StagedTable) -> DataFrame:
         return self.spark.read.parquet(staged.path)
 
