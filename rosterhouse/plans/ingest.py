@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +43,15 @@ def load_extracts(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
                   run_id: str | None = None) -> ExtractLoad:
     """Parses, checks, reconciles and publishes the raw layer from extract files."""
     run_id = run_id or warehouse.new_run_id()
-    parsed = warehouse.stage("work", "extract_parse", parse_extract_files(files), run_id, count=False)
-    parsed_df = warehouse.read_staged(parsed)
-    report = warehouse.stage(RAW, "extract_file_report", parsed_df.drop("records"), run_id)
-    raw = warehouse.stage(RAW, RAW_TABLE, typed_records(parsed_df), run_id)
+    # Each file is parsed once; the per-file report and the typed rows both read the
+    # cached parse and are written as concurrent jobs. Lost cache blocks are parsed again.
+    parsed_df = parse_extract_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged = warehouse.stage_many(RAW, {"extract_file_report": parsed_df.drop("records"),
+                                            RAW_TABLE: typed_records(parsed_df)}, run_id)
+    finally:
+        parsed_df.unpersist()
+    report, raw = staged["extract_file_report"], staged[RAW_TABLE]
 
     loaded = (warehouse.read_staged(raw).groupBy("file_name")
                        .agg(F.count(F.lit(1)).alias("loaded")))
