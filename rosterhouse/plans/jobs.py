@@ -59,6 +59,11 @@ def extract_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return extracts.bad_records(extracts.parse_extract_files(read_extract_files(spark, base_dir)))
 
 
+def extract_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of arrival: files, resends, rejected files and records of the extract deliveries."""
+    return extracts.delivery_report(read_extract_files(spark, base_dir))
+
+
 def infer_extract_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_extracts_inferred(spark, read_extract_files(spark, base_dir),
                                         new_run_dir(spark, "extract_csv"))
