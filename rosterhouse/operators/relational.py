@@ -158,8 +158,8 @@ def sample_exact(df: DataFrame, n: int, seed: int, cols: Sequence[str],
     """
     content = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
                                       for c in cols])
-    counted = materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")))
-    total = scalar(counted.agg(F.sum("_c").alias("rows")), "rows") or 0
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    total = df.count()
     chunks = counted.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_c") - 1) / chunk))))
     chunks = chunks.withColumn("_start", F.col("_chunk") * chunk).drop("_chunk")
