@@ -313,7 +313,14 @@ def department_scorecard(star: Star, clean: DataFrame) -> DataFrame:
 
 
 def level_work_mode_matrix(star: Star) -> DataFrame:
-    """Headcount for every (job level, work mode) pair of members, 0 when empty."""
+    """Headcount for every (job level, work mode) pair of members, 0 when empty.
+
+    The work-mode members become pivot columns, so their number must stay
+    within Spark's pivot limit; it is checked from the recorded row count.
+    """
+    limit = int(star.fact.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    if star.rows.get("dim_work_mode", 0) > limit:
+        raise ValueError(f"dim_work_mode has more than {limit} members to pivot")
     modes = [r["work_mode_name"] for r in star["dim_work_mode"].orderBy("work_mode_name").collect()]
     df = with_dimensions(star, ["dim_job_level", "dim_work_mode"])
     levels = star["dim_job_level"].select("job_level_name")
