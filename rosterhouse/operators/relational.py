@@ -37,12 +37,12 @@ def small_lookup(df: DataFrame, local_limit: int = 100_000,
     between jobs; up to ``max_rows`` it stays cached and is broadcast; beyond
     that it stays cached and joins by shuffle.
     """
+    # One job fetches at most local_limit + 1 rows, enough to tell a small result.
+    head = df.limit(local_limit + 1).collect()
+    if len(head) <= local_limit:
+        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema)), len(head)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = kept.count()
-    if n <= local_limit:
-        local = df.sparkSession.createDataFrame(kept.collect(), kept.schema)
-        kept.unpersist()
-        return F.broadcast(local), n
     return (F.broadcast(kept) if n <= max_rows else kept), n
 
 
