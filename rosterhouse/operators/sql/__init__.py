@@ -1 +1 @@
-"""DuckDB reference SQL of the jobs, one file per job, named for what it computes."""
+"""DuckDB SQL stating the expected result of the jobs, one file per job, named for what it computes."""

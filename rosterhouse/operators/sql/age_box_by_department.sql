@@ -1,4 +1,4 @@
--- age_box_by_department: reference result in DuckDB SQL over the source tables.
+-- age_box_by_department: expected result, in DuckDB SQL over the source tables.
 WITH v AS (SELECT department AS g, CAST(age AS DOUBLE) AS v FROM employee_records WHERE department IS NOT NULL AND age IS NOT NULL),
 q AS (SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
              quantile_cont(v, 0.75) AS q3 FROM v GROUP BY g),

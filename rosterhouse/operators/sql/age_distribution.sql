@@ -1,4 +1,4 @@
--- age_distribution: reference result in DuckDB SQL over the source tables.
+-- age_distribution: expected result, in DuckDB SQL over the source tables.
 WITH pos AS (
   SELECT department, job_level, CAST(salary AS DOUBLE) AS s FROM employee_records WHERE salary > 0
 ), group_median AS (

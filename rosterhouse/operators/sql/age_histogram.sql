@@ -1,4 +1,4 @@
--- age_histogram: reference result in DuckDB SQL over the source tables.
+-- age_histogram: expected result, in DuckDB SQL over the source tables.
 WITH v AS (SELECT CAST(age AS DOUBLE) AS v FROM employee_records WHERE age IS NOT NULL),
 b0 AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
 b AS (SELECT CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi

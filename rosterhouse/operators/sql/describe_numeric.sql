@@ -1,4 +1,4 @@
--- describe_numeric: reference result in DuckDB SQL over the source tables.
+-- describe_numeric: expected result, in DuckDB SQL over the source tables.
 SELECT 'experience_years' AS column_name, count(experience_years) AS count,
        CAST(round_even(CAST(CAST((sum(experience_years)::DOUBLE / count(experience_years))::DOUBLE AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) AS mean, CAST(round_even(CAST(CAST((stddev_samp(experience_years::DOUBLE))::DOUBLE AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) AS std,
        CAST(round_even(CAST(CAST((min(experience_years))::DOUBLE AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) AS min, CAST(round_even(CAST(CAST((quantile_cont(experience_years::DOUBLE, 0.25))::DOUBLE AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) AS q25,

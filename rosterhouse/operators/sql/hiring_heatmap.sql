@@ -1,4 +1,4 @@
--- hiring_heatmap: reference result in DuckDB SQL over the source tables.
+-- hiring_heatmap: expected result, in DuckDB SQL over the source tables.
 WITH h AS (
   SELECT CAST(year(CAST(hire_date AS DATE)) AS INTEGER) AS hire_year,
          CAST(month(CAST(hire_date AS DATE)) AS INTEGER) AS month

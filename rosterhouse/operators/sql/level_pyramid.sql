@@ -1,4 +1,4 @@
--- level_pyramid: reference result in DuckDB SQL over the source tables.
+-- level_pyramid: expected result, in DuckDB SQL over the source tables.
 WITH c AS (SELECT job_level, count(*) AS n FROM employee_records GROUP BY job_level),
 t AS (SELECT sum(n) AS total FROM c)
 SELECT l.code AS job_level, l.position, CAST(c.n AS BIGINT) AS headcount,

@@ -1,4 +1,4 @@
--- missing_profile: reference result in DuckDB SQL over the source tables.
+-- missing_profile: expected result, in DuckDB SQL over the source tables.
 SELECT column_name, missing_pct FROM (
   SELECT 'employee_id' AS column_name, 0 AS ord, count(*) FILTER (WHERE employee_id IS NULL) * 100.0 / count(*) AS missing_pct FROM employee_records
 UNION ALL

@@ -1,4 +1,4 @@
--- profile_schema: reference result in DuckDB SQL over the source tables.
+-- profile_schema: expected result, in DuckDB SQL over the source tables.
 SELECT 1 AS position, 'employee_id' AS column_name, 'string' AS data_type, count(employee_id) AS non_null, count(*) AS rows FROM employee_records
 UNION ALL
 SELECT 2 AS position, 'full_name' AS column_name, 'string' AS data_type, count(full_name) AS non_null, count(*) AS rows FROM employee_records

@@ -1,4 +1,4 @@
--- rating_distribution_raw: reference result in DuckDB SQL over the source tables.
+-- rating_distribution_raw: expected result, in DuckDB SQL over the source tables.
 WITH c AS (SELECT performance_rating, count(*) AS n FROM employee_records
            WHERE performance_rating IS NOT NULL GROUP BY performance_rating),
 l AS (SELECT DISTINCT code, position FROM hr_reference_codes WHERE list_name = 'performance_rating'),

@@ -1,4 +1,4 @@
--- rating_mix_by_department: reference result in DuckDB SQL over the source tables.
+-- rating_mix_by_department: expected result, in DuckDB SQL over the source tables.
 WITH l AS (SELECT DISTINCT code FROM hr_reference_codes WHERE list_name = 'performance_rating'),
 r AS (SELECT department, performance_rating FROM employee_records
       WHERE department IS NOT NULL AND performance_rating IN (SELECT code FROM l)),

@@ -1,4 +1,4 @@
--- raw_key_findings: reference result in DuckDB SQL over the source tables.
+-- raw_key_findings: expected result, in DuckDB SQL over the source tables.
 WITH a AS (
   SELECT count(*)::DOUBLE AS total, count(DISTINCT employee_id)::DOUBLE AS ids,
          count(DISTINCT department)::DOUBLE AS depts, count(DISTINCT job_level)::DOUBLE AS levels,

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result SQL can state, keyed by job name.
+"""Expected-result SQL of the jobs whose result SQL can state, keyed by job name.
 
 Each statement runs in DuckDB over the source tables registered as views
 under their own names; tests compare the Spark jobs with them.

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL over the sf0.01 tables."""
+"""Each job against the DuckDB SQL stating its expected result, over the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def spark_result(name, spark, built, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(name, scale, spark, duck, built):
+def test_matches_expected_sql(name, scale, spark, duck, built):
     expected = duck[scale].execute(ORACLE_SQL[name]).fetchall()
     df = spark_result(name, spark, built[scale], scale)
     actual = [tuple(r) for r in df.collect()]
