@@ -40,8 +40,12 @@ class ExtractLoad:
 
 
 def load_extracts(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
-                  run_id: str | None = None) -> ExtractLoad:
-    """Parses, checks, reconciles and publishes the raw layer from extract files."""
+                  run_id: str | None = None, publish: bool = True) -> ExtractLoad:
+    """Parses, checks, reconciles and publishes the raw layer from extract files.
+
+    With ``publish`` off the checked tables are only staged, for a caller that
+    publishes several layers together.
+    """
     run_id = run_id or warehouse.new_run_id()
     # Each file is parsed once; the per-file report and the typed rows both read the
     # cached parse and are written as concurrent jobs. Lost cache blocks are parsed again.
@@ -62,7 +66,8 @@ def load_extracts(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
     bad = mismatched.limit(20).collect()
     if bad:
         raise ReconciliationError(f"loaded rows differ from parsed records: {bad}")
-    warehouse.publish(run_id, [raw, report])
+    if publish:
+        warehouse.publish(run_id, [raw, report])
     return ExtractLoad(run_id, raw, report)
 
 
@@ -90,15 +95,18 @@ def clean_gates(raw: DataFrame, clean: DataFrame) -> list[DataFrame]:
 def refresh_warehouse(spark: SparkSession, files: DataFrame, codes: DataFrame,
                       warehouse: Warehouse, cleaned_at: dt.datetime | None = None,
                       as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
-    """Load, clean, build and check, each stage reading what the one before published.
+    """Load, clean, build and check; each stage reads the tables the one before staged.
 
+    Every layer passes its gates before the next stage starts, and all layers
+    are published together at the end, so a run stopped at any stage leaves
+    the previous run's tables as readers see them, and can simply be rerun.
     Returns (layer, table_name, row_count) of the tables the run published.
     """
     run_id = warehouse.new_run_id()
     cleaned_at = cleaned_at or run_timestamp()
-    load = load_extracts(spark, files, warehouse, run_id)
+    load = load_extracts(spark, files, warehouse, run_id, publish=False)
 
-    raw = warehouse.read(RAW, RAW_TABLE).select(*RAW_COLUMNS)
+    raw = warehouse.read_staged(load.raw).select(*RAW_COLUMNS)
     stats = cleaning_stats(raw)
     clean_staged = warehouse.stage(CLEAN, CLEAN_TABLE, apply_cleaning(raw, stats, cleaned_at, as_of),
                                    run_id)
@@ -106,16 +114,15 @@ def refresh_warehouse(spark: SparkSession, files: DataFrame, codes: DataFrame,
     enforce(clean_gates(raw, clean))
     checks = warehouse.stage(CLEAN, "clean_layer_checks", clean_layer_checks(raw, clean, codes, as_of),
                              run_id)
-    warehouse.publish(run_id, [clean_staged, checks])
 
-    published_raw = warehouse.read(RAW, RAW_TABLE).select(*RAW_COLUMNS)
-    build = build_star(spark, published_raw, codes, warehouse, cleaned_at, as_of, run_id, stats=stats)
-    mart_report = warehouse.stage(
-        MART, "mart_checks",
-        mart_checks(build.star.tables, warehouse.read(CLEAN, CLEAN_TABLE), build.star.rows), run_id)
-    # The check sets are reports for people; the gates that stop a publish ran in the build.
-    warehouse.publish(run_id, [mart_report])
+    build = build_star(spark, raw, codes, warehouse, cleaned_at, as_of, run_id, stats=stats,
+                       publish=False)
+    # The check sets are reports for people; the gates that stop a publish ran above.
+    mart_report = warehouse.stage(MART, "mart_checks",
+                                  mart_checks(build.star.tables, clean, build.star.rows), run_id)
 
+    published = [load.raw, load.file_report, clean_staged, checks, *build.staged.values(), mart_report]
+    warehouse.publish(run_id, published)
     tables = [(RAW, RAW_TABLE), (CLEAN, CLEAN_TABLE)]
     tables += [(MART, n) for n in (*MART_TABLES, "mart_quarantine")]
     wanted = F.lit(False)

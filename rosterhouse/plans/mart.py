@@ -102,11 +102,12 @@ def mart_gates(star: Star) -> list[DataFrame]:
 def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse: Warehouse,
                cleaned_at: dt.datetime | None = None, as_of: dt.date = SNAPSHOT_DATE,
                run_id: str | None = None, collect_statistics: bool = True,
-               stats: CleaningStats | None = None) -> StarBuild:
+               stats: CleaningStats | None = None, publish: bool = True) -> StarBuild:
     """Builds, checks and publishes the mart and its quarantine from the raw layer.
 
     Raises :class:`GateError` and publishes nothing if a gate fails; readers
-    then keep seeing the previous mart.
+    then keep seeing the previous mart. With ``publish`` off the checked
+    tables are only staged, for a caller that publishes several layers together.
     """
     run_id = run_id or warehouse.new_run_id()
     cleaned_at = cleaned_at or run_timestamp()
@@ -136,13 +137,15 @@ def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse:
                 quarantine=warehouse.read_staged(staged["mart_quarantine"]),
                 rows={n: staged[n].rows for n in MART_TABLES})
     results = enforce(mart_gates(star))
-    warehouse.publish(run_id, [staged[n] for n in (*MART_TABLES, "mart_quarantine")])
+    if publish:
+        warehouse.publish(run_id, [staged[n] for n in (*MART_TABLES, "mart_quarantine")])
 
     if collect_statistics:
         stats_table = column_statistics({n: star[n] for n in MART_TABLES})
         staged["mart_column_statistics"] = warehouse.stage(MART, "mart_column_statistics",
                                                            stats_table, run_id)
-        warehouse.publish(run_id, [staged["mart_column_statistics"]])
+        if publish:
+            warehouse.publish(run_id, [staged["mart_column_statistics"]])
     return StarBuild(run_id, star, staged, results)
 
 
