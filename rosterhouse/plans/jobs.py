@@ -17,6 +17,7 @@ from rosterhouse.config import (
 )
 from rosterhouse.functions.columns import mean
 from rosterhouse.operators import profiling, quality, reports
+from rosterhouse.operators.cleaning import apply_cleaning, cleaning_stats, run_timestamp
 from rosterhouse.operators.cleaning import clean_employees as clean_rows
 from rosterhouse.operators.star import Star
 from rosterhouse.plans import ingest, mart
@@ -165,9 +166,14 @@ def clean_layer_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mart validation checks of a fresh build against the clean layer of the same run."""
     raw = read_employee_records(spark, base_dir)
-    star = published_star(spark, base_dir)
-    return quality.mart_checks(star.tables, clean_rows(raw), star.rows)
+    stats = cleaning_stats(raw)
+    cleaned_at = run_timestamp()
+    build = mart.build_star(spark, raw, read_reference_codes(spark, base_dir), fresh_warehouse(spark),
+                            cleaned_at=cleaned_at, collect_statistics=False, stats=stats)
+    clean = apply_cleaning(raw, stats, cleaned_at)
+    return quality.mart_checks(build.star.tables, clean, build.star.rows)
 
 
 def clean_constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
