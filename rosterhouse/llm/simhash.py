@@ -51,16 +51,17 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) of every document; ``bits`` is the fingerprint as a signed long."""
+    """(doc_id, content, bits) of every document: a hash of its text and its fingerprint as a signed long."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
+            texts = batch.column(2).cast(pa.large_binary())
             bits = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.record_batch([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.record_batch([*batch.columns[:2], pa.array(bits.view(np.int64))], names=["doc_id", "content", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        compute, "doc_id long, bits long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("content"), text).mapInArrow(
+        compute, "doc_id long, content long, bits long")
 
 
 def _cell(bits: Column, radius: int) -> Column:
@@ -126,6 +127,17 @@ def _lists(column: pa.Array) -> Iterator[np.ndarray]:
     return (values[s:e] for s, e in zip(ends[:-1], ends[1:]))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """(doc_id, content, bits, root, component_id) with one root for each component."""
+    found = stored(with_fingerprints(docs, shingle_words), "fingerprints")
+    distinct = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(fingerprint_links(distinct.select("bits"), max_distance))
+    linked = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first_id", F.coalesce("root", "bits").alias("root"))
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return found.join(linked.join(smallest, "root").select("bits", "root", "component_id"), "bits")
+
+
 def near_duplicate_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                              max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: doc_id, fingerprint (hex), component_id and kept.
@@ -137,25 +149,23 @@ def near_duplicate_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS
     a row each; a null doc_id never becomes a component_id unless its component
     has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    found = stored(with_fingerprints(docs, shingle_words), "fingerprints")
-    distinct = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct.select("bits"), max_distance))
-    linked = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = linked.join(smallest, "root").select("bits", "component_id")
-    return found.join(groups, "bits").select(
+    return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component, its smallest doc_id."""
-    kept = near_duplicate_documents(docs, shingle_words, max_distance).where("kept").select(
-        F.col("doc_id").alias("_kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-                .dropDuplicates(["doc_id"]))
+    """``docs`` with one document of each near-duplicate component, that with the smallest doc_id.
+
+    Of several texts under that id one stays, and of repeated rows one.
+    """
+    kept = (_grouped(docs, shingle_words, max_distance).where("doc_id <=> component_id")
+            .groupBy("root").agg(F.min(F.struct("doc_id", "content")).alias("of"))
+            .select(F.struct("of.doc_id", "of.content").alias("of")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("content")).alias("of"))
+    return rows.join(kept, "of", "left_semi").dropDuplicates(["of"]).select("row.*")
 
 
 def document_fingerprint_groups(spark, sf_dir: str) -> DataFrame:
