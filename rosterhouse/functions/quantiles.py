@@ -52,7 +52,11 @@ def with_ranks_distributed(hist: DataFrame, groups: Sequence[str] = ()) -> DataF
                      .drop("_pc"))
     running = (Window.partitionBy("_part", *groups).orderBy("_v")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (ranged.join(offsets, [*groups, "_part"])
+    # NULL is a group like any other, so the groups are matched null-safely.
+    keys = [*groups, "_part"]
+    offsets = offsets.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return (ranged.join(offsets, same).drop(*[f"_of_{k}" for k in keys])
                   .withColumn("_cum", F.sum("_c").over(running) + F.col("_off"))
                   .drop("_part", "_off"))
 
@@ -110,8 +114,3 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
     else:
         ranked = ranked_histogram(hist, groups, single_task_values=single_task_values)
     return interpolate(ranked.groupBy(*groups).agg(*quantile_aggs(probs)), probs)
-
-
-def exact_median(df: DataFrame, value: str | Column, groups: Sequence[str] = (),
-                 name: str = "median") -> DataFrame:
-    return exact_quantiles(df, value, {name: 0.5}, groups)

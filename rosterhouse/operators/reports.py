@@ -315,22 +315,13 @@ def department_scorecard(star: Star, clean: DataFrame) -> DataFrame:
 def level_work_mode_matrix(star: Star) -> DataFrame:
     """Headcount for every (job level, work mode) pair of members, 0 when empty.
 
-    The work-mode members become pivot columns, so their number must stay
-    within Spark's pivot limit; it is checked from the recorded row count.
+    Rows are counted by both keys first; only the counts meet the grid of members.
     """
-    limit = int(star.fact.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    if star.rows.get("dim_work_mode", 0) > limit:
-        raise ValueError(f"dim_work_mode has more than {limit} members to pivot")
-    modes = [r["work_mode_name"] for r in star["dim_work_mode"].orderBy("work_mode_name").collect()]
-    df = with_dimensions(star, ["dim_job_level", "dim_work_mode"])
-    levels = star["dim_job_level"].select("job_level_name")
-    if not modes:
-        return levels.select("job_level_name", F.lit(None).cast("string").alias("work_mode_name"),
-                             F.lit(0).cast("long").alias("headcount")).where(F.lit(False))
-    wide = df.groupBy("job_level_name").pivot("work_mode_name", modes).count()
-    full = levels.join(wide, "job_level_name", "left").fillna(0, subset=modes)
-    return (full.unpivot(["job_level_name"], modes, "work_mode_name", "headcount")
-                .select("job_level_name", "work_mode_name", F.col("headcount").cast("long"))
+    keys = ["job_level_key", "work_mode_key"]
+    counts = star.fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("headcount"))
+    grid = star["dim_job_level"].crossJoin(star["dim_work_mode"])
+    return (grid.join(counts, keys, "left")
+                .select("job_level_name", "work_mode_name", F.coalesce("headcount", F.lit(0)).cast("long").alias("headcount"))
                 .orderBy("job_level_name", "work_mode_name"))
 
 

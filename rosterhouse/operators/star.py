@@ -39,13 +39,17 @@ def rating_scores(codes: DataFrame) -> DataFrame:
                  .dropDuplicates(["_rating_code"]))
 
 
-def id_versions(distinct_raw: DataFrame) -> DataFrame:
-    """Distinct raw rows per employee id.
+def distinct_with_versions(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with ``_versions``, how many of them share the employee id.
 
-    No filter is applied to the distinct rows, so Spark reuses their shuffle
-    instead of deduplicating twice; a NULL id never matches the join back.
+    The rows are shuffled once, by id; removing repeats and counting both work on
+    that partitioning. Rows without an id share nothing and are dealt out by content.
     """
-    return distinct_raw.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_versions"))
+    keyed = raw.select(*RAW_COLUMNS, F.when(F.col("employee_id").isNull(), F.xxhash64(*RAW_COLUMNS)).alias("_spread"))
+    key = ["employee_id", "_spread"]
+    return (keyed.repartition(*key).distinct()
+                 .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+                 .drop("_spread"))
 
 
 def quarantine_reason(required: list[str] = REQUIRED_COLUMNS) -> Column:
@@ -64,25 +68,20 @@ def quarantine_reason(required: list[str] = REQUIRED_COLUMNS) -> Column:
 
 
 def classify_rows(raw: DataFrame, codes: DataFrame, stats: CleaningStats,
-                  cleaned_at: dt.datetime, as_of: dt.date = SNAPSHOT_DATE,
-                  already_distinct: bool = False) -> DataFrame:
+                  cleaned_at: dt.datetime, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """Distinct raw rows, cleaned, with ``reason`` (NULL when publishable).
 
-    Columns: the clean columns, ``rating_score``, ``reason`` and the raw
-    columns prefixed ``raw_``. Pass ``already_distinct`` when ``raw`` is a
-    stored deduplicated table, so the rows are not deduplicated again.
+    Columns: the clean columns, ``rating_score``, ``reason`` and the raw columns
+    prefixed ``raw_``, which only rows with a reason fill.
     """
-    distinct_raw = raw.select(*RAW_COLUMNS)
-    if not already_distinct:
-        distinct_raw = distinct_raw.distinct()
-    with_versions = distinct_raw.join(id_versions(distinct_raw), "employee_id", "left")
-    prefixed = with_versions.select(*RAW_COLUMNS, "_versions",
+    prefixed = distinct_with_versions(raw).select(*RAW_COLUMNS, "_versions",
                                     *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS])
     cleaned = apply_cleaning(prefixed, stats, cleaned_at, as_of,
                              keep=["_versions"] + [f"raw_{c}" for c in RAW_COLUMNS])
     scored = cleaned.join(F.broadcast(rating_scores(codes)),
                           F.col("performance_rating") == F.col("_rating_code"), "left").drop("_rating_code")
-    return scored.withColumn("reason", quarantine_reason()).drop("_versions")
+    judged = scored.withColumn("reason", quarantine_reason()).drop("_versions")
+    return judged.withColumns({f"raw_{c}": F.when(F.col("reason").isNotNull(), F.col(f"raw_{c}")) for c in RAW_COLUMNS})
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:

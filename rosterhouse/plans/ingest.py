@@ -63,9 +63,10 @@ def load_extracts(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
                          .select("file_name", F.col("record_count").alias("expected")))
     mismatched = (expected.join(loaded, "file_name", "full")
                           .where(F.coalesce("loaded", F.lit(0)) != F.coalesce("expected", F.lit(0))))
-    bad = mismatched.limit(20).collect()
-    if bad:
-        raise ReconciliationError(f"loaded rows differ from parsed records: {bad}")
+    wrong = warehouse.stage(RAW, "extract_mismatches", mismatched, run_id)
+    if wrong.rows:
+        raise ReconciliationError(f"loaded rows differ from parsed records in {wrong.rows} files, listed in {wrong.path}")
+    warehouse.discard(wrong)
     if publish:
         warehouse.publish(run_id, [raw, report])
     return ExtractLoad(run_id, raw, report)

@@ -2,9 +2,12 @@
 
 Each function takes a Spark session and the folder holding the Parquet
 source tables (employee_records, hr_extract_files, hr_reference_codes) and
-returns the job's result as a DataFrame. Jobs that write tables write them
-under the shared folder named by ``spark.checkpoint.dir``, in a fresh
-warehouse root per call, and return what was published.
+returns the job's result as a DataFrame.
+
+Jobs over the warehouse also take its root folder. Loads and builds publish
+there, replacing what was published before, and reports and dimensions read
+the mart published there. Without a root, a job works in a new warehouse under
+``spark.checkpoint.dir`` and builds what it reads.
 """
 
 from __future__ import annotations
@@ -29,25 +32,25 @@ from rosterhouse.sources.tables import (
 from rosterhouse.sources.warehouse import Warehouse
 
 
-def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, "warehouse"))
+def warehouse_at(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or new_run_dir(spark, "warehouse"))
+
 
+def publish_star(spark: SparkSession, base_dir: str, root: str | None, collect_statistics: bool = False) -> Star:
+    """Builds, gates and publishes the mart from the raw records; returns its tables."""
+    return mart.build_star(spark, read_employee_records(spark, base_dir), read_reference_codes(spark, base_dir),
+                           warehouse_at(spark, root), collect_statistics=collect_statistics).star
 
-def published_star(spark: SparkSession, base_dir: str, collect_statistics: bool = False) -> Star:
-    """Builds, gates and publishes the mart from the raw records; returns its tables.
 
-    Reports only need the tables, so column statistics are skipped unless asked for.
-    """
-    build = mart.build_star(spark, read_employee_records(spark, base_dir),
-                            read_reference_codes(spark, base_dir), fresh_warehouse(spark),
-                            collect_statistics=collect_statistics)
-    return build.star
+def published_star(spark: SparkSession, base_dir: str, root: str | None) -> Star:
+    """The mart published under ``root``; without a root, one built for this call."""
+    return mart.read_published_star(Warehouse(spark, root)) if root else publish_star(spark, base_dir, None)
 
 
 # Ingest ---------------------------------------------------------------------
 
-def load_hr_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
+def load_hr_extracts(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    wh = warehouse_at(spark, warehouse)
     ingest.load_extracts(spark, read_extract_files(spark, base_dir), wh)
     return wh.read(ingest.RAW, ingest.RAW_TABLE)
 
@@ -70,15 +73,15 @@ def infer_extract_schema(spark: SparkSession, base_dir: str) -> DataFrame:
                                         new_run_dir(spark, "extract_csv"))
 
 
-def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     return ingest.refresh_warehouse(spark, read_extract_files(spark, base_dir),
-                                    read_reference_codes(spark, base_dir), fresh_warehouse(spark))
+                                    read_reference_codes(spark, base_dir), warehouse_at(spark, warehouse))
 
 
 # Clean layer and its sinks --------------------------------------------------
 
-def clean_employees(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
+def clean_employees(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    wh = warehouse_at(spark, warehouse)
     run_id = wh.new_run_id()
     staged = wh.stage(ingest.CLEAN, ingest.CLEAN_TABLE,
                       clean_rows(read_employee_records(spark, base_dir)), run_id)
@@ -103,58 +106,59 @@ def publish_clean_by_hire_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Mart ------------------------------------------------------------------------
 
-def build_star(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_star(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Builds, gates and publishes the mart with its column statistics; returns the fact."""
-    return published_star(spark, base_dir, collect_statistics=True).fact
+    return publish_star(spark, base_dir, warehouse, collect_statistics=True).fact
 
 
-def mart_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return published_star(spark, base_dir).quarantine
+def mart_quarantine(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    return published_star(spark, base_dir, warehouse).quarantine
 
 
-def dim_department(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_department(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Department dimension: one key per department label, in label order."""
-    return published_star(spark, base_dir)["dim_department"]
+    return published_star(spark, base_dir, warehouse)["dim_department"]
 
 
-def dim_job_level(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_job_level(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Job level dimension, numbered alphabetically rather than by seniority."""
-    return published_star(spark, base_dir)["dim_job_level"]
+    return published_star(spark, base_dir, warehouse)["dim_job_level"]
 
 
-def dim_location(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_location(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Location dimension keyed by (country, city)."""
-    return published_star(spark, base_dir)["dim_location"]
+    return published_star(spark, base_dir, warehouse)["dim_location"]
 
 
-def dim_performance_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_performance_rating(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rating dimension with the score of each rating label."""
-    return published_star(spark, base_dir)["dim_performance_rating"]
+    return published_star(spark, base_dir, warehouse)["dim_performance_rating"]
 
 
-def dim_status(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_status(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Employment status dimension."""
-    return published_star(spark, base_dir)["dim_status"]
+    return published_star(spark, base_dir, warehouse)["dim_status"]
 
 
-def dim_work_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_work_mode(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Work mode dimension (on-site, hybrid, remote)."""
-    return published_star(spark, base_dir)["dim_work_mode"]
+    return published_star(spark, base_dir, warehouse)["dim_work_mode"]
 
 
-def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Gap-free calendar from the first to the last published hire date."""
-    return published_star(spark, base_dir)["dim_date"]
+    return published_star(spark, base_dir, warehouse)["dim_date"]
 
 
-def mart_table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.mart_table_counts(published_star(spark, base_dir))
+def mart_table_counts(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.mart_table_counts(published_star(spark, base_dir, warehouse))
 
 
-def mart_column_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
-    mart.build_star(spark, read_employee_records(spark, base_dir),
-                    read_reference_codes(spark, base_dir), wh)
+def mart_column_statistics(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Column statistics of the published mart; a call without a warehouse builds one first."""
+    wh = warehouse_at(spark, warehouse)
+    if not warehouse:
+        mart.build_star(spark, read_employee_records(spark, base_dir), read_reference_codes(spark, base_dir), wh)
     return wh.read(mart.MART, "mart_column_statistics")
 
 
@@ -165,12 +169,12 @@ def clean_layer_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.clean_layer_checks(raw, clean_rows(raw), read_reference_codes(spark, base_dir))
 
 
-def mart_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+def mart_checks(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mart validation checks of a fresh build against the clean layer of the same run."""
     raw = read_employee_records(spark, base_dir)
     stats = cleaning_stats(raw)
     cleaned_at = run_timestamp()
-    build = mart.build_star(spark, raw, read_reference_codes(spark, base_dir), fresh_warehouse(spark),
+    build = mart.build_star(spark, raw, read_reference_codes(spark, base_dir), warehouse_at(spark, warehouse),
                             cleaned_at=cleaned_at, collect_statistics=False, stats=stats)
     clean = apply_cleaning(raw, stats, cleaned_at)
     return quality.mart_checks(build.star.tables, clean, build.star.rows)
@@ -319,139 +323,139 @@ def raw_key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reports over the star -------------------------------------------------------
 
-def headcount_salary_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+def headcount_salary_by_department(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount and average repaired salary per department, through the star."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.headcount_salary_by_department(star)
 
 
-def kpi_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+def kpi_overview(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headline KPIs: headcount, payroll, mean pay, tenure, age, experience, rating, share active."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.kpi_overview(star)
 
 
-def headcount_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+def headcount_by_department(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount per department with its share of the workforce."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.headcount_by_department(star)
 
 
-def workforce_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+def workforce_by_location(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount per country and city."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.workforce_by_location(star)
 
 
-def workforce_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+def workforce_by_level(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Job-level pyramid in business order."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.workforce_by_level(star, read_reference_codes(spark, base_dir))
 
 
-def status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def status_distribution(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount and share per employment status."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.status_distribution(star)
 
 
-def work_mode_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def work_mode_distribution(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount and share per work mode."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.work_mode_distribution(star)
 
 
-def age_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def age_distribution(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount per five-year age band."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.age_distribution(star)
 
 
-def salary_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+def salary_by_department(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean salary per department, ranked."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.salary_by_department(star)
 
 
-def salary_benchmark_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+def salary_benchmark_by_level(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount, mean and quartiles of salary per job level."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.salary_benchmark_by_level(star)
 
 
-def salary_by_tenure_band(spark: SparkSession, base_dir: str) -> DataFrame:
+def salary_by_tenure_band(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean salary per tenure band, every band shown."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.salary_by_tenure_band(star)
 
 
-def payroll_cost_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+def payroll_cost_by_department(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Total payroll per department and its share."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.payroll_cost_by_department(star)
 
 
-def performance_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def performance_distribution(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount and share per rating, with its score."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.performance_distribution(star)
 
 
-def rating_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+def rating_by_department(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean rating score per department."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.rating_by_department(star)
 
 
-def hires_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def hires_over_time(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Hires per calendar month, months without hires as zero."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.hires_over_time(star)
 
 
-def hiring_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+def hiring_seasonality(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Hires per quarter of the year with each quarter's share."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.hiring_seasonality(star)
 
 
-def hires_by_department_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def hires_by_department_year(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Hires per year and department with the share within the year."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.hires_by_department_year(star)
 
 
-def hires_by_location_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def hires_by_location_year(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Hires per year and location."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.hires_by_location_year(star)
 
 
-def workforce_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+def workforce_growth(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Hires per year, running total and year-on-year change."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.workforce_growth(star)
 
 
-def level_work_mode_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+def level_work_mode_matrix(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount for every job level and work mode pair, zero-filled."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.level_work_mode_matrix(star)
 
 
-def department_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+def department_scorecard(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per department: headcount, pay, rating, tenure, share active and share corrected."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.department_scorecard(star, clean_rows(read_employee_records(spark, base_dir)))
 
 
-def high_performers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.high_performers(published_star(spark, base_dir), HIGH_PERFORMER_SCORE)
+def high_performers(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.high_performers(published_star(spark, base_dir, warehouse), HIGH_PERFORMER_SCORE)
 
 
-def star_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def star_query(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headcount, payroll and mean pay of active staff by department and job level."""
-    star = published_star(spark, base_dir)
+    star = published_star(spark, base_dir, warehouse)
     return reports.star_query(
         star,
         {"headcount": F.count(F.lit(1)), "total_salary": F.sum("salary"),

@@ -113,14 +113,9 @@ def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse:
     cleaned_at = cleaned_at or run_timestamp()
     stats = stats or cleaning_stats(raw)
 
-    # Exact repeats count once; the deduplicated rows are stored so that the id
-    # version counts and the cleaning both read them without a second shuffle.
-    distinct = warehouse.stage("work", "distinct_raw", raw.select(*RAW_COLUMNS).distinct(), run_id,
-                               count=False)
+    # Stored once, as the dimensions, the quarantine and the fact all read it.
     classified = warehouse.stage("work", "classified_rows",
-                                 classify_rows(warehouse.read_staged(distinct), codes, stats,
-                                               cleaned_at, as_of, already_distinct=True),
-                                 run_id, count=False)
+                                 classify_rows(raw, codes, stats, cleaned_at, as_of), run_id, count=False)
     classified_df = warehouse.read_staged(classified)
     publishable = publishable_rows(classified_df)
 
@@ -136,6 +131,7 @@ def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse:
     star = Star({n: warehouse.read_staged(staged[n]) for n in MART_TABLES},
                 quarantine=warehouse.read_staged(staged["mart_quarantine"]),
                 rows={n: staged[n].rows for n in MART_TABLES})
+    warehouse.discard(classified)
     results = enforce(mart_gates(star))
     if publish:
         warehouse.publish(run_id, [staged[n] for n in (*MART_TABLES, "mart_quarantine")])
@@ -159,13 +155,3 @@ def read_published_star(warehouse: Warehouse) -> Star:
     return Star({n: spark.read.parquet(current[n].path) for n in MART_TABLES},
                 quarantine=spark.read.parquet(current["mart_quarantine"].path),
                 rows={n: current[n].rows for n in MART_TABLES})
-
-
-def counts_of(star: Star) -> DataFrame:
-    """(table_name, row_count) of the eight mart tables."""
-    parts = [star[n].agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit(n).alias("table_name"), "row_count") for n in MART_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

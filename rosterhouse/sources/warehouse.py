@@ -77,6 +77,11 @@ class Warehouse:
     def read_staged(self, staged: StagedTable) -> DataFrame:
         return self.spark.read.parquet(staged.path)
 
+    def discard(self, staged: StagedTable) -> None:
+        """Deletes a table that this run staged for its own use and never published."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(staged.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def publish(self, run_id: str, tables: Sequence[StagedTable]) -> None:
         """Switches readers to the staged tables, all in one append to the log."""
         now = dt.datetime.now(dt.timezone.utc)
