@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterhouse.llm.storage import stored
 from rosterhouse.session import new_run_dir
 from rosterhouse.sources.tables import read_table
 
@@ -44,10 +45,11 @@ def resolve_revisits(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> Data
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"),
                         F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("digest"))
-    # Digests that occur once need no lookup: their page is the original.
-    originals = (rows.where(F.col("payload_bytes") >= shortest).groupBy("digest")
-                     .agg(F.min("page_id").alias("original_id"), F.count(F.lit(1)).alias("n"))
-                     .where("n > 1").drop("n"))
+    # Digests that occur once need no lookup: their page is the original. The rest is
+    # stored first, so that its size is known and payloads stay where they are if it is small.
+    originals = stored(rows.where(F.col("payload_bytes") >= shortest).groupBy("digest")
+                       .agg(F.min("page_id").alias("original_id"), F.count(F.lit(1)).alias("n"))
+                       .where("n > 1").drop("n"), "warc-originals")
     return rows.join(originals, "digest", "left")
 
 
