@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterhouse.llm.storage import stored
 from rosterhouse.llm.tokens import read_ranks, token_counts
 from rosterhouse.sources.tables import read_table
 
@@ -23,9 +24,11 @@ def length_report(lengths: DataFrame) -> DataFrame:
     ``longer_documents`` for each token above it. Nulls are ignored, and no
     documents give no rows.
     """
-    counts = (lengths.where("n_tokens IS NOT NULL").groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
-                     .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
-                     .withColumn("run", F.floor(F.col("n_tokens") / RUN)))
+    # Stored, as both sums below read it and the documents should be encoded once.
+    histogram = stored(lengths.where("n_tokens IS NOT NULL").groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")),
+                       "token-lengths")
+    counts = (histogram.withColumn("tokens", F.col("n_tokens") * F.col("documents"))
+                       .withColumn("run", F.floor(F.col("n_tokens") / RUN)))
     # Sums over all longer documents: those of later runs, then those later in the same run.
     later = Window.orderBy(F.col("run").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.col("run").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
