@@ -32,6 +32,9 @@ WORK_MODE_LIST = "work_mode"
 # Status label counted as active in the reports.
 ACTIVE_STATUS = "Active"
 
+# Status labels of people who have left.
+GONE_STATUSES = ("Resigned", "Terminated")
+
 # Longest label, in characters, that each mart column accepts.
 LENGTH_LIMITS = {
     "employee_id": 20,

@@ -19,15 +19,17 @@ from rosterhouse.config import (
     AGE_BINS, HIGH_PERFORMER_SCORE, SALARY_BINS, TENURE_BINS,
 )
 from rosterhouse.functions.columns import mean
-from rosterhouse.operators import profiling, quality, reports
+from rosterhouse.operators import dashboard, history, labels, pay, profiling, quality, reports
 from rosterhouse.operators.cleaning import apply_cleaning, cleaning_stats, run_timestamp
 from rosterhouse.operators.cleaning import clean_employees as clean_rows
 from rosterhouse.operators.star import Star
-from rosterhouse.plans import ingest, mart
+from rosterhouse.plans import deliveries, ingest, mart
+from rosterhouse.plans import history as kept
+from rosterhouse.schemas import RAW_COLUMNS
 from rosterhouse.session import new_run_dir
 from rosterhouse.sources import extracts, sinks
 from rosterhouse.sources.tables import (
-    read_employee_records, read_extract_files, read_reference_codes,
+    read_employee_records, read_extract_files, read_reference_codes, read_status_changes,
 )
 from rosterhouse.sources.warehouse import Warehouse
 
@@ -78,6 +80,26 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, warehouse: str | None
                                     read_reference_codes(spark, base_dir), warehouse_at(spark, warehouse))
 
 
+def merge_extract_deliveries(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One current record per employee from successive deliveries, written as the raw layer."""
+    merged = deliveries.merge_deliveries(read_extract_files(spark, base_dir), warehouse_at(spark, warehouse))
+    return merged.select(*RAW_COLUMNS, "file_name")
+
+
+def conform_labels(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Spelling variants of each label with the one that replaces them.
+
+    Also publishes the raw records with conformed labels, which cleaning can read.
+    """
+    wh = warehouse_at(spark, warehouse)
+    raw = read_employee_records(spark, base_dir)
+    run_id = wh.new_run_id()
+    found = wh.stage(ingest.RAW, "label_variants", labels.conformed_labels(raw, read_reference_codes(spark, base_dir)), run_id)
+    rows = wh.stage(ingest.RAW, "hr_employees_conformed", labels.with_conformed_labels(raw, wh.read_staged(found)), run_id)
+    wh.publish(run_id, [found, rows])
+    return wh.read_staged(found)
+
+
 # Clean layer and its sinks --------------------------------------------------
 
 def clean_employees(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -162,6 +184,49 @@ def mart_column_statistics(spark: SparkSession, base_dir: str, warehouse: str |
     return wh.read(mart.MART, "mart_column_statistics")
 
 
+def refresh_dashboard(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publishes the mart and computes every figure of the dashboard pages from it."""
+    star = publish_star(spark, base_dir, warehouse)
+    return dashboard.dashboard_figures(star, read_reference_codes(spark, base_dir))
+
+
+def pay_review(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every employee's salary against the one expected for department, level, location and experience."""
+    return pay.pay_review(published_star(spark, base_dir, warehouse))
+
+
+# History ---------------------------------------------------------------------
+
+def star_with_history(spark: SparkSession, base_dir: str, root: str | None) -> tuple[Star, DataFrame]:
+    """The published mart (or one built for this call) and the status periods written beside it."""
+    wh = warehouse_at(spark, root)
+    star = published_star(spark, base_dir, root) if root else publish_star(spark, base_dir, wh.root)
+    return star, kept.build_status_history(star, read_status_changes(spark, base_dir),
+                                           read_reference_codes(spark, base_dir), wh)
+
+
+def build_status_history(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One row per employee and period of unchanged status."""
+    return star_with_history(spark, base_dir, warehouse)[1]
+
+
+def net_workforce_growth(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Hires and returns less exits per year, with the headcount at both ends."""
+    return history.net_workforce_growth(*star_with_history(spark, base_dir, warehouse))
+
+
+def attrition_rates(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Share of each department's staff that resigned or was terminated, per year."""
+    return history.attrition_rates(*star_with_history(spark, base_dir, warehouse))
+
+
+def mart_history(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keeps a mart per day of deliveries and compares departments between them."""
+    marts = kept.MartHistory(spark, warehouse or new_run_dir(spark, "mart-history"))
+    kept.keep_daily_marts(spark, read_extract_files(spark, base_dir), read_reference_codes(spark, base_dir), marts)
+    return kept.compare_runs(marts, marts.runs())
+
+
 # Quality ---------------------------------------------------------------------
 
 def clean_layer_checks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,3 +48,10 @@ def read_extract_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "hr_extract_files").select(
         "file_name", "received_at", "content"
     )
+
+
+def read_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status changes after hire, one row per change as it was entered."""
+    return read_table(spark, base_dir, "employee_status_changes").select(
+        "change_id", "employee_id", "effective_on", "status"
+    )

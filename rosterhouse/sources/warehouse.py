@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -79,8 +78,13 @@ class Warehouse:
 
     def discard(self, staged: StagedTable) -> None:
         """Deletes a table that this run staged for its own use and never published."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(staged.path)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        system, path = self._locate(staged.path)
+        system.delete(path, True)
+
+    def _locate(self, name: str):
+        """The file system of a path, and the path as it takes it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def publish(self, run_id: str, tables: Sequence[StagedTable]) -> None:
         """Switches readers to the staged tables, all in one append to the log."""
@@ -89,10 +93,8 @@ class Warehouse:
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
+        system, path = self._locate(self.log_path)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path) if system.exists(path) else None
 
     def current(self, layer: str, name: str) -> StagedTable | None:
         log = self._log()
