@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterhouse.session import shared_dir
+
 
 def value_histogram(df: DataFrame, value: str | Column, groups: Sequence[str] = ()) -> DataFrame:
     """Rows per (groups..., value) for non-NULL values: columns groups, ``_v``, ``_c``."""
@@ -67,7 +69,13 @@ SINGLE_TASK_VALUES = 2_000_000
 
 def ranked_histogram(hist: DataFrame, groups: Sequence[str] = (), rows: int | None = None,
                      single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
-    """Ranks a histogram, by one window per group when it is small, by slices otherwise."""
+    """Ranks a histogram, by one window per group when it is small, by slices otherwise.
+
+    A histogram of unknown size is stored before it is counted, so its rows are read once.
+    """
+    if rows is None:
+        shared_dir(hist.sparkSession)
+        hist = hist.checkpoint()
     n = hist.count() if rows is None else rows
     if n <= single_task_values:
         return with_ranks(hist, groups)

@@ -60,22 +60,20 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         for c in cols])).alias("s")).select("s.column_name", "s.value")
     quarts = exact_quantiles(stacked, "value", {"q25": 0.25, "median": 0.5, "q75": 0.75},
                              ["column_name"], single_task_values=SINGLE_TASK_VALUES)
-    moments = stacked.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    # Exact decimal means where the column is a decimal.
-    exact_means = one_row({c: mean(c) for c in cols}, df).unpivot(
-        [], cols, "column_name", "exact_mean")
+    # Moments need no shuffle: one row of aggregates, exact means where the column is a decimal.
+    v = {c: F.col(c).cast("double") for c in cols}
+    moments = one_row({c: F.struct(mean(c).alias("mean"), F.stddev_samp(v[c]).alias("std"), F.min(v[c]).alias("min"),
+                                   F.max(v[c]).alias("max")) for c in cols}, df).unpivot([], cols, "column_name", "m")
+    moments = moments.select("column_name", "m.*")
     order = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
                                             "ord int, column_name string")
 
     def r2(c: str) -> Column:
         return F.bround(F.col(c), 2)
 
-    return (F.broadcast(order).join(exact_means, "column_name", "left")
-              .join(moments, "column_name", "left").join(quarts, "column_name", "left")
+    return (F.broadcast(order).join(moments, "column_name", "left").join(quarts, "column_name", "left")
               .select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
-                      r2("exact_mean").alias("mean"), r2("std").alias("std"), r2("min").alias("min"),
+                      r2("mean").alias("mean"), r2("std").alias("std"), r2("min").alias("min"),
                       r2("q25").alias("q25"), r2("median").alias("median"), r2("q75").alias("q75"),
                       r2("max").alias("max"), "ord")
               .orderBy("ord").drop("ord"))

@@ -17,10 +17,8 @@ from rosterhouse.config import (
     AGE_OVER_EXPERIENCE, JOB_LEVEL_LIST, MIN_WORKING_AGE, SALARY_OUTLIER, SNAPSHOT_DATE,
 )
 from rosterhouse.functions.columns import count_where, pct
-from rosterhouse.operators.cleaning import (
-    department_rating_modes, global_salary_median, group_salary_medians,
-)
-from rosterhouse.operators.relational import scalar, sized_broadcast, small_lookup
+from rosterhouse.operators.cleaning import cleaning_stats, department_rating_modes
+from rosterhouse.operators.relational import sized_broadcast
 from rosterhouse.schemas import RAW_COLUMNS
 
 
@@ -159,16 +157,15 @@ def salary_imputation_audit(raw: DataFrame) -> DataFrame:
                  .agg(count_where(F.col("salary") <= 0).alias("imputed_rows"),
                       count_where(F.col("salary") > 0).alias("valid_rows"))
                  .where(F.col("imputed_rows") > 0))
-    medians, _ = small_lookup(group_salary_medians(raw).select("department", "job_level",
-                                                              "group_median"))
-    global_median = scalar(global_salary_median(raw), "global_median")
-    joined = groups.join(medians, ["department", "job_level"], "left")
+    stats = cleaning_stats(raw)
+    joined = groups.join(stats.group_medians.select("department", "job_level", "group_median"),
+                         ["department", "job_level"], "left")
     use_group = F.col("group_median").isNotNull()
     return joined.select(
         "department", "job_level", F.col("imputed_rows").cast("long"),
         F.col("valid_rows").cast("long"),
         F.when(use_group, F.col("group_median")).otherwise(
-            F.lit(global_median).cast("double")).alias("median_used"),
+            F.lit(stats.global_median).cast("double")).alias("median_used"),
         F.when(use_group, F.lit("group")).otherwise(F.lit("global")).alias("source"),
     ).orderBy(F.col("department").asc_nulls_first(), F.col("job_level").asc_nulls_first())
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.config import AGE_OVER_EXPERIENCE, SNAPSHOT_DATE
 from rosterhouse.operators.cleaning import apply_cleaning, cleaning_stats, run_timestamp
-from rosterhouse.operators.constraints import enforce, row_rules
+from rosterhouse.operators.constraints import enforce, require_unique, row_rules
 from rosterhouse.operators.quality import clean_layer_checks, mart_checks
 from rosterhouse.plans.mart import MART, build_star
 from rosterhouse.schemas import MART_TABLES, RAW_COLUMNS
@@ -72,11 +72,11 @@ def load_extracts(spark: SparkSession, files: DataFrame, warehouse: Warehouse,
     return ExtractLoad(run_id, raw, report)
 
 
-def clean_gates(raw: DataFrame, clean: DataFrame) -> list[DataFrame]:
+def clean_gates(raw: DataFrame, clean: DataFrame, strict: bool = False) -> list[DataFrame]:
     """The clean layer keeps every raw row and meets its check rules.
 
-    The key rules (id present and unique) are reported, not enforced here:
-    repeated and shared ids are routed to the mart quarantine instead.
+    The key rules (id present and unique) are enforced only if ``strict``: the layer
+    keeps repeated rows, and the mart quarantine takes missing and shared ids.
     """
     c = F.col
     checks = {
@@ -90,7 +90,8 @@ def clean_gates(raw: DataFrame, clean: DataFrame) -> list[DataFrame]:
                  .select(F.lit(CLEAN_TABLE).alias("table_name"),
                          F.lit("row count equals raw").alias("rule"),
                          F.col("violations").cast("long")))
-    return [row_rules(clean, CLEAN_TABLE, checks=checks), counts]
+    gates = [row_rules(clean, CLEAN_TABLE, not_null=["employee_id"] if strict else [], checks=checks), counts]
+    return gates + ([require_unique(clean, ["employee_id"], CLEAN_TABLE)] if strict else [])
 
 
 def refresh_warehouse(spark: SparkSession, files: DataFrame, codes: DataFrame,

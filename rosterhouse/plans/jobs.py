@@ -22,6 +22,7 @@ from rosterhouse.functions.columns import mean
 from rosterhouse.operators import dashboard, history, labels, pay, profiling, quality, reports
 from rosterhouse.operators.cleaning import apply_cleaning, cleaning_stats, run_timestamp
 from rosterhouse.operators.cleaning import clean_employees as clean_rows
+from rosterhouse.operators.constraints import enforce
 from rosterhouse.operators.star import Star
 from rosterhouse.plans import deliveries, ingest, mart
 from rosterhouse.plans import history as kept
@@ -102,11 +103,16 @@ def conform_labels(spark: SparkSession, base_dir: str, warehouse: str | None = N
 
 # Clean layer and its sinks --------------------------------------------------
 
-def clean_employees(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+def clean_employees(spark: SparkSession, base_dir: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+    """Repairs the raw records and publishes them as the clean layer if its rules hold.
+
+    ``strict`` also refuses missing and repeated employee ids.
+    """
     wh = warehouse_at(spark, warehouse)
     run_id = wh.new_run_id()
-    staged = wh.stage(ingest.CLEAN, ingest.CLEAN_TABLE,
-                      clean_rows(read_employee_records(spark, base_dir)), run_id)
+    raw = read_employee_records(spark, base_dir)
+    staged = wh.stage(ingest.CLEAN, ingest.CLEAN_TABLE, clean_rows(raw), run_id)
+    enforce(ingest.clean_gates(raw, wh.read_staged(staged), strict))
     wh.publish(run_id, [staged])
     return wh.read(ingest.CLEAN, ingest.CLEAN_TABLE)
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterhouse.plans.ingest import RAW, RAW_TABLE
 from rosterhouse.sources.extracts import parse_extract_files, rejected_files, typed_records
+from rosterhouse.sources.warehouse import StagedTable, Warehouse
 
 FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -67,3 +69,15 @@ def start_extract_ingest(files: DataFrame, raw_path: str, rejects_path: str,
 
     return ExtractIngest(records=start(typed_records(parsed), raw_path, "records"),
                          rejects=start(rejected_files(parsed), rejects_path, "rejects"))
+
+
+def ingest_into_raw_layer(files: DataFrame, warehouse: Warehouse) -> None:
+    """Loads the extract files that have arrived since the last call into the warehouse's raw layer.
+
+    The stream keeps one folder per table, to which each call adds. Publishing that
+    folder makes it the raw layer, in place of an earlier batch load.
+    """
+    paths = {name: warehouse.table_path(RAW, name, "stream") for name in (RAW_TABLE, "rejected_files")}
+    start_extract_ingest(files, *paths.values(), f"{warehouse.root}/_stream").await_caught_up()
+    warehouse.publish("stream", [StagedTable(RAW, name, path, warehouse.spark.read.parquet(path).count())
+                                 for name, path in paths.items()])
