@@ -27,6 +27,9 @@ ROWS = 512
 # No match of the split pattern runs from a letter, digit or sign into white space.
 SAFE_BOUNDARY = regex.compile(r"(?<=[\p{L}\p{N}!-~])(?=[ \n])")
 
+# The splitting engine fails on runs of white space from about a million characters.
+LONG_SPACE = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{65536,}")
+
 
 class ByteBpe:
     """An encoding given by the content of a rank file, one base64 token and its rank per line."""
@@ -39,6 +42,16 @@ class ByteBpe:
         """Ids of the whole text, the same as encoding it in one go."""
         if len(text) <= piece_chars:
             return self._encoding.encode_ordinary(text)
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # One match of the split pattern, but for the last character if a word follows.
+            end = run.end() - (run.end() < len(text))
+            ids += self._encode_pieces(text[start:run.start()], piece_chars)
+            ids += self._encoding._encode_single_piece(text[run.start():end])
+            start = end
+        return ids + self._encode_pieces(text[start:], piece_chars)
+
+    def _encode_pieces(self, text: str, piece_chars: int) -> list[int]:
         return [i for piece in safe_pieces(text, piece_chars) for i in self._encoding.encode_ordinary(piece)]
 
     def decode(self, ids: Iterable[int]) -> bytes:

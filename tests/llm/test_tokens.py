@@ -19,6 +19,15 @@ def test_pieces_give_the_ids_of_the_whole_text():
         assert BPE.encode(text, piece_chars=7) == BPE.encode(text)
 
 
+def test_long_runs_of_white_space():
+    for space in (" ", "\n", "\u3000 "):
+        run = space * 70_000
+        for text in (run, f"a{run}", f"{run}b c", f"a {run}1{run}\nb"):
+            assert BPE.encode(text) == BPE.encode(text, piece_chars=len(text))  # the second splits by the pattern alone
+        text = f"some{space * 1_500_000}words"
+        assert BPE.decode(BPE.encode(text)) == text.encode()
+
+
 def test_documents_round_trip(spark):
     docs = with_clashing_columns(documents(spark, TEXTS + ["a long text. " * 30_000]), "token_ids", "decoded")
     want = []
