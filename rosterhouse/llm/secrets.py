@@ -7,7 +7,7 @@ ledger lacks and then joins the findings back to all documents with that text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +45,10 @@ RULES = BASE_RULES + (
 LEDGER = "blob binary, rules array<string>, spans array<struct<start:int, end:int, rule:string>>"
 NO_SPANS = "cast(array() AS array<struct<start:int, end:int, rule:string>>)"
 
+# Matches folded at a time. Each step copies what the fold holds, so one fold over
+# all matches of a long text would take time by the square of their number.
+RUN = 256
+
 
 def _blob(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
@@ -54,6 +58,14 @@ def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def _fold_in_runs(items: Column, start: Column, run: Callable[[Column, Column], Column]) -> Column:
+    """Folds a non-empty array by runs: ``run`` takes what was seen and the next items."""
+    # A lambda's argument is computed once, an expression inside the lambda at every step.
+    return F.transform(F.array(items), lambda all_items: F.aggregate(
+        F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / RUN).cast("int")), start,
+        lambda seen, i: run(seen, F.slice(all_items, i * RUN + 1, RUN))))[0]
+
+
 def rule_spans(text: Column, rule: SecretRule) -> Column:
     """Where the rule matches, in code points from 0 with an exclusive end."""
     pattern = F.lit(rule.pattern)
@@ -70,7 +82,11 @@ def rule_spans(text: Column, rule: SecretRule) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(m["value"]) >= rule.shortest, F.concat(seen["spans"], F.array(span)))
                         .otherwise(seen["spans"]).alias("spans"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(matches, start, step)["spans"]).otherwise(F.expr(NO_SPANS))
+    def run(seen: Column, some: Column) -> Column:
+        return F.aggregate(some, F.struct(seen["at"].alias("at"), F.expr(NO_SPANS).alias("spans")), step,
+                           lambda new: F.struct(new["at"].alias("at"), F.concat(seen["spans"], new["spans"]).alias("spans")))
+
+    return F.when(text.rlike(rule.pattern), _fold_in_runs(matches, start, run)["spans"]).otherwise(F.expr(NO_SPANS))
 
 
 def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
@@ -122,15 +138,25 @@ def span_list(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[removed]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    none = F.expr("cast(array() AS array<string>)")
+    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
 
+    # ``rest`` is the text from ``at`` to the last span of the run.
     def step(seen: Column, s: Column) -> Column:
-        gap = F.concat(seen["out"], F.substr(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit(mark))
-        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= seen["at"], gap).otherwise(seen["out"]).alias("out"))
-
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda seen: F.concat(seen["out"], F.substr(text, seen["at"] + 1))))
+        pieces = F.concat(seen["out"], F.array(F.substr(seen["rest"], F.lit(1), s["start"] - seen["at"]), F.lit(mark)))
+        end = F.greatest(seen["at"], s["end"])
+        return F.struct(end.alias("at"), F.when(s["start"] >= seen["at"], pieces).otherwise(seen["out"]).alias("out"),
+                        F.substr(seen["rest"], end - seen["at"] + 1).alias("rest"))
+
+    def run(seen: Column, some: Column) -> Column:
+        last = F.array_max(F.transform(some, lambda s: s["end"]))
+        rest = F.substr(text, seen["at"] + 1, F.greatest(F.lit(0), last - seen["at"]))
+        return F.aggregate(some, F.struct(seen["at"].alias("at"), none.alias("out"), rest.alias("rest")), step,
+                           lambda new: F.struct(new["at"].alias("at"), F.concat(seen["out"], new["out"]).alias("out")))
+
+    pieces = F.transform(F.array(_fold_in_runs(spans, start, run)), lambda seen: F.concat(
+        F.array_join(seen["out"], ""), F.substr(text, seen["at"] + 1)))[0]
+    return F.when(F.size(spans) == 0, text).otherwise(pieces)
 
 
 def redacted_documents(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
