@@ -323,12 +323,12 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row, NULL and distinct counts with text min and max for every column of every table.
 
     Min and max are taken on the typed values, so numbers and dates order by
-    value, and are printed afterwards. Distinct counts come from one stacked
-    (table, column, value) aggregation rather than one distinct aggregate per
-    column.
+    value, and are printed afterwards. Distinct counts compare typed values too
+    and have an aggregation of their own: next to the text extremes it could not
+    run as a hash aggregation.
     """
     plain = None
-    stacked = None
+    distinct = None
     for name, df in tables.items():
         cols = df.columns
         aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -346,17 +346,12 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
             "table_name", "s.column_name", "row_count", "s.null_count", "s.min_value",
             "s.max_value", "s.ord")
         plain = part if plain is None else plain.unionByName(part)
-        values = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for c in cols])).alias("v")).select(F.lit(name).alias("table_name"), "v.column_name",
-                                                "v.value")
-        stacked = values if stacked is None else stacked.unionByName(values)
-    distinct = (stacked.where(F.col("value").isNotNull()).distinct()
-                       .groupBy("table_name", "column_name")
-                       .agg(F.count(F.lit(1)).cast("long").alias("distinct_count")))
-    return (plain.join(distinct, ["table_name", "column_name"], "left")
-                 .select("table_name", "column_name", "row_count", "null_count",
-                         F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        counts = (df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in cols])
+                    .unpivot([], cols, "column_name", "distinct_count")
+                    .withColumn("table_name", F.lit(name)))
+        distinct = counts if distinct is None else distinct.unionByName(counts)
+    return (plain.join(distinct, ["table_name", "column_name"])
+                 .select("table_name", "column_name", "row_count", "null_count", "distinct_count",
                          "min_value", "max_value", "ord")
                  .orderBy("table_name", "ord").drop("ord"))
 
