@@ -113,8 +113,8 @@ def update_ledger(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RU
     return spark.read.schema(LEDGER).parquet(ledger)
 
 
-def with_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """(row, spans) of every document: all its columns, and its secrets by start and order of the rules.
+def with_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES, keep: str = "*") -> DataFrame:
+    """(row, spans) of every document: its columns (or only ``keep``), and its secrets by start and order of the rules.
 
     A span is (start, place of its rule, end, kind). Null texts count as empty and
     have no secrets. Rows with equal texts share one scan and get the same spans.
@@ -127,7 +127,7 @@ def with_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RUL
                 # A set, as two scans at the same time may both have appended a blob.
                 .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
                     "span.start", "rank", "span.end", F.get(kinds, F.col("rank")).alias("kind")))).alias("spans")))
-    rows = docs.select(F.struct("*").alias("row"), _blob(_text()).alias("blob"))
+    rows = docs.select(F.struct(keep).alias("row"), _blob(_text()).alias("blob"))
     nothing = F.expr("cast(array() AS array<struct<start:int, rank:int, end:int, kind:string>>)")
     return rows.join(findings, "blob", "left").select("row", F.coalesce("spans", nothing).alias("spans"))
 
@@ -168,7 +168,8 @@ def redacted_documents(docs: DataFrame, ledger: str, rules: Sequence[SecretRule]
 
 def secret_digests(docs: DataFrame, ledger: str) -> DataFrame:
     """Per document: counts by kind, a digest of the base rules' spans and the list of all spans."""
-    found = with_secrets(docs.select("doc_id", "text"), ledger)
+    # Without the texts: they would be shuffled if the findings are too many to broadcast.
+    found = with_secrets(docs, ledger, keep="doc_id")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_RULES))
     return found.select("row.doc_id", *[count(r.kind).alias(f"n_{r.kind}") for r in BASE_RULES],
