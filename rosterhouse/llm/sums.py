@@ -6,7 +6,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def finite(vector: Column) -> Column:
+    """Whether a list column is present and holds numbers only."""
+    number = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(number, F.lit(False))
 
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -44,3 +51,22 @@ def summed_matrix(df: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], r
     for row in df.mapInArrow(sums, schema).groupBy("i").applyInArrow(add, schema).collect():
         total[row["i"]] = row["values"]
     return total
+
+
+def summed_vector(df: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``part`` over all batches of ``df``, a vector of a fixed size.
+
+    Each partition sends one row for each element; Spark adds them up by element.
+    The sum keeps the type of ``part``: float64, or int64 for exact sums.
+    """
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(part(batch) for batch in batches if batch.num_rows)
+        if not np.isscalar(total):
+            whole = total.dtype.kind == "i"
+            yield pa.record_batch([pa.array(range(size), pa.int32()), pa.array(total if whole else [None] * size, pa.int64()),
+                                   pa.array([None] * size if whole else total, pa.float64())], names=["i", "whole", "value"])
+
+    added = df.mapInArrow(sums, "i int, whole long, value double").groupBy("i").agg(F.sum("whole"), F.sum("value"))
+    found = {i: value if whole is None else whole for i, whole, value in added.collect()}
+    return np.array([found.get(i, 0) for i in range(size)])
