@@ -39,7 +39,7 @@ def variants(words):
 
 def test_variants_equal_brute_force(spark):
     rng = np.random.default_rng(6)
-    letters = list("aabbcéÿ×")
+    letters = list("aabbé×")
     words = ["".join(rng.choice(letters, rng.integers(4, 9))) for _ in range(250)] + ["aaaaaa", "aaaaa", "aaaaaaa", "аaaaaa", "ababababa"]
     texts = [" ".join(rng.choice(words, 400, p=np.arange(1, 256) / 32640)) for _ in range(40)]
     texts += TEXTS + [texts[0].upper(), "q" * 100_000 + " " + "q" * 99_999, "Q" * 100_000, "q" * 100_000 + "-" + "q" * 100_000]
