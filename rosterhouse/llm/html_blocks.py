@@ -23,8 +23,10 @@ ENDED_BY = {"p": frozenset("p div ul ol table h1 h2 h3 h4 h5 h6 article section
 # Marks the blocks to keep in pages made for training; it is no input of the model.
 KEEP_MARK = "data-keep"
 
-# Buckets for the hashed names on a block's tag path and for its hashed words.
-PATH_BUCKETS, WORD_BUCKETS = 96, 32
+# Buckets for the hashed tags on a block's path, for the names given to them and for its
+# words. Names are apart, as those that only one site uses may fall into any bucket.
+TAG_BUCKETS, NAME_BUCKETS, WORD_BUCKETS = 64, 128, 32
+PATH_BUCKETS = TAG_BUCKETS + NAME_BUCKETS
 WIDTH = PATH_BUCKETS + WORD_BUCKETS + 5
 
 
@@ -68,7 +70,7 @@ class _Reader(HTMLParser):
             names = [tag]
             for name, value in attrs:
                 if name in ("class", "id", "role") and value:
-                    names += re.findall(r"[a-z]+", value.lower())
+                    names += [f".{word}" for word in re.findall(r"[a-z]+", value.lower())]
             self.open.append((tag, tuple(names), any(name == KEEP_MARK for name, _ in attrs)))
 
     def handle_endtag(self, tag: str) -> None:
@@ -99,6 +101,11 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _bucket(name: str) -> int:
+    h = crc32(name.encode())
+    return TAG_BUCKETS + h % NAME_BUCKETS if name.startswith(".") else h % TAG_BUCKETS
+
+
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """The model's input: names on the tag path, words, share of links, length and punctuation."""
     out = np.zeros((len(blocks), WIDTH), np.float32)
@@ -111,7 +118,7 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
         counts.append(len(words))
         shape.append((block.linked / len(block.text), block.text[-1] in ".!?:…\"”»", block.text.count(",") / len(words) * 4))
     for path, rows in paths.items():
-        out[np.ix_(rows, [crc32(name.encode()) % PATH_BUCKETS for name in path])] = 1
+        out[np.ix_(rows, [_bucket(name) for name in path])] = 1
     counts = np.array(counts)
     cells = np.repeat(np.arange(len(blocks)), counts) * WORD_BUCKETS + np.array(hashes) % WORD_BUCKETS
     words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)

@@ -23,13 +23,16 @@ SYMBOLS = "#*$%&|<>"
 # A line of prose ends with one of these, closing quotes and brackets aside.
 SENTENCE_END = ".!?:;…。！？"
 CLOSING = "\"'”’»)]}" + SPACE
-# A line of at least this many words is prose even if a number or name ends it.
-PROSE_WORDS = 12
+# A line without such an end is a label if it has at most so many words, or at most so
+# many of which most are capitalised. Verse and headings of other kinds stay.
+LABEL_WORDS, TITLE_WORDS, TITLE_SHARE = 2, 8, 0.75
 # What separates the entries of a menu or a breadcrumb, and how many make a line navigation.
 SEPARATORS = "|»›·•>"
 MENU_SEPARATORS = 3
 # Parts of a line's characters from which it is shouted or made of symbols.
 MAX_CAPITALS, MAX_SYMBOLS = 0.7, 0.1
+# Boilerplate phrases fail a line if they are at least this part of it: a paragraph may mention them.
+MIN_BOILERPLATE = 0.05
 BOILERPLATE = re.compile(
     "all rights reserved|privacy policy|terms of (?:use|service)|cookies?[ -](?:policy|settings|consent)|"
     "(?:accept|use[s]?) cookies|enable javascript|subscribe to our|sign up for|click here|"
@@ -38,7 +41,7 @@ BOILERPLATE = re.compile(
 
 def failed_rule(line: str) -> str | None:
     """The first rule that a line with words fails: boilerplate, navigation, symbols, capitals or punctuation."""
-    if BOILERPLATE.search(line):
+    if sum(len(m[0]) for m in BOILERPLATE.finditer(line)) > MIN_BOILERPLATE * len(line):
         return "boilerplate"
     if sum(map(line.count, SEPARATORS)) >= MENU_SEPARATORS:
         return "navigation"
@@ -47,8 +50,11 @@ def failed_rule(line: str) -> str | None:
     capitals = sum(map(str.isupper, line))
     if capitals > MAX_CAPITALS * (capitals + sum(map(str.islower, line))) and len(line) > 20:
         return "capitals"
-    if line.rstrip(CLOSING)[-1:] not in SENTENCE_END and len(line.split()) < PROSE_WORDS:
-        return "punctuation"
+    if line.rstrip(CLOSING)[-1:] not in SENTENCE_END:
+        words = line.split()
+        titled = sum(w[:1].isupper() for w in words)
+        if len(words) <= LABEL_WORDS or len(words) <= TITLE_WORDS and titled >= TITLE_SHARE * len(words):
+            return "punctuation"
     return None
 
 

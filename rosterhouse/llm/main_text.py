@@ -15,11 +15,13 @@ from rosterhouse.llm.layouts import PageMaker
 from rosterhouse.sources.tables import read_table
 
 HIDDEN = 16
-TRAINING_PAGES = 1500
-EPOCHS = 6
-PAGES_AT_ONCE = 32
+TRAINING_PAGES = 3000
+EPOCHS = 8
+PAGES_AT_ONCE = 48
 RATE = 0.01
 SEED = 11
+# A block belongs to the main text from this probability on: losing a paragraph is worse than keeping a notice.
+KEEP_FROM = 0.25
 # Blocks (with padding) that are labelled at a time.
 BLOCKS_AT_ONCE = 20_000
 
@@ -102,7 +104,9 @@ def trained_labeller(pages: int = TRAINING_PAGES, epochs: int = EPOCHS, seed: in
             ahead = _read(x, there, w, "a", traces[0])
             back = _read(x[::-1], there[::-1], w, "b", traces[1])[::-1]
             states = np.concatenate([ahead, back], axis=2)
-            error = np.where(there, _sigmoid(states @ w["out"] + x @ w["direct"]) - y, 0) / there.sum()
+            # A page is right only as a whole, so the few blocks of a short one weigh more.
+            weight = there / np.sqrt(there.sum(axis=0))
+            error = (_sigmoid(states @ w["out"] + x @ w["direct"]) - y) * (weight / weight.sum()).astype(np.float32)
             d_states = error[..., None] * w["out"]
             slope = {"out": np.einsum("tp,tph->h", error, states), "direct": np.einsum("tp,tpi->i", error, x)}
             slope |= _learn(x, there, w, "a", traces[0], d_states[..., :HIDDEN])
@@ -127,7 +131,7 @@ def main_texts(pages: list[str], w: Weights) -> list[str]:
         at += len(chosen)
         scores = probabilities(*_padded([block_vectors(blocks[i]) for i in chosen]), w)
         for column, i in enumerate(chosen):
-            out[i] = "\n".join(b.text for b, p in zip(blocks[i], scores[:, column]) if p >= 0.5)
+            out[i] = "\n".join(b.text for b, p in zip(blocks[i], scores[:, column]) if p >= KEEP_FROM)
     return out
 
 

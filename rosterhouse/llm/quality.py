@@ -17,6 +17,8 @@ from rosterhouse.sources.tables import read_table
 # Documents with crc32(doc_id) mod FOLDS = 0 are held out, those with 1 calibrate, the rest fit.
 FOLDS = 5
 THRESHOLD = 0.3
+# Filtering learns from at most this many labels, so that only their documents are measured twice.
+FILTER_LABELS = 50_000
 
 FEATURES = 256
 # Width of the Gaussian kernel in standard deviations of all statistics together.
@@ -154,8 +156,17 @@ def learn(found: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a score of at least 0.3, with all their columns."""
-    model, text = learn(stored(with_statistics(docs), "document-statistics"), labels), docs.columns.index("text")
+    """The rows of ``docs`` with a score of at least 0.3, with all their columns.
+
+    The model learns from up to 50,000 of the ``labels`` (doc_id, quality), drawn by a
+    hash of the id. Null and empty texts are scored like any other, and repeated rows each time.
+    """
+    text = docs.columns.index("text")
+    some = stored(labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "quality")
+                        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FILTER_LABELS), "labels")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chosen = texts.join(F.broadcast(some.select("doc_id").distinct()), "doc_id", "left_semi")
+    model = learn(stored(with_statistics(chosen), "document-statistics"), some)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterhouse.llm.storage import stored
 from rosterhouse.session import new_run_dir
 from rosterhouse.sources.tables import read_table
 
@@ -38,9 +39,19 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
-RULES = BASE_RULES + (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
-)
+# A private key is what stands between its BEGIN and END lines, if those are header lines
+# and lines of base64. Without an END, only long base64 counts: a text that merely
+# mentions a BEGIN line keeps its prose.
+_BREAK = r"[ \t]*+(?:\r?\n[ \t]*+)++"
+_HEADER = r"[A-Za-z][A-Za-z0-9-]*+:[^\r\n]*+"
+_END = r"-----END [A-Z ]*+-----"
+PRIVATE_KEY = (rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:(?:{_BREAK}(?:{_HEADER}|[A-Za-z0-9+/=]++))*+{_BREAK}{_END}"
+               rf"|(?:(?:{_BREAK}{_HEADER})*+(?:\s*+[A-Za-z0-9+/]{{40,}}+={{0,2}}+)++"
+               rf"(?:\s*+[A-Za-z0-9+/=]*+\s*+{_END}|{_BREAK}[A-Za-z0-9+/]{{12,}}+={{0,2}}+)?+)?+)")
+RULES = BASE_RULES + (SecretRule("private_key", PRIVATE_KEY, version=2),)
+
+# Findings of at most this many spans (some 50 bytes each) are sent to all tasks; more meet the documents by shuffle.
+SPANS_SENT = 1_000_000
 
 LEDGER = "blob binary, rules array<string>, spans array<struct<start:int, end:int, rule:string>>"
 NO_SPANS = "cast(array() AS array<struct<start:int, end:int, rule:string>>)"
@@ -127,6 +138,9 @@ def with_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RUL
                 # A set, as two scans at the same time may both have appended a blob.
                 .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
                     "span.start", "rank", "span.end", F.get(kinds, F.col("rank")).alias("kind")))).alias("spans")))
+    findings = stored(findings, "secret-findings")
+    if (findings.agg(F.sum(F.size("spans"))).first()[0] or 0) <= SPANS_SENT:
+        findings = F.broadcast(findings)
     rows = docs.select(F.struct(keep).alias("row"), _blob(_text()).alias("blob"))
     nothing = F.expr("cast(array() AS array<struct<start:int, rank:int, end:int, kind:string>>)")
     return rows.join(findings, "blob", "left").select("row", F.coalesce("spans", nothing).alias("spans"))
@@ -160,7 +174,7 @@ def redacted(text: Column, spans: Column, mark: str = "[removed]") -> Column:
 
 
 def redacted_documents(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``docs`` with the secrets in ``text`` replaced by a mark."""
+    """``docs`` with the secrets in ``text`` replaced by a mark; null texts stay null and repeated rows stay."""
     found = with_secrets(docs, ledger, rules)
     text = redacted(F.col("row.text"), F.col("spans"))
     return found.select(*[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns])
@@ -168,7 +182,7 @@ def redacted_documents(docs: DataFrame, ledger: str, rules: Sequence[SecretRule]
 
 def secret_digests(docs: DataFrame, ledger: str) -> DataFrame:
     """Per document: counts by kind, a digest of the base rules' spans and the list of all spans."""
-    # Without the texts: they would be shuffled if the findings are too many to broadcast.
+    # Without the texts: they would be shuffled if the findings are too many to send.
     found = with_secrets(docs, ledger, keep="doc_id")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_RULES))

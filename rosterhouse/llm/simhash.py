@@ -160,12 +160,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     Of several texts under that id one stays, and of repeated rows one.
     """
+    # Plain columns without nulls, so that the rows are dealt out once for the join and for what follows.
+    key = ["id", "no_id", "content"]
+    known = lambda doc_id: [F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("no_id")]
     kept = (_grouped(docs, shingle_words, max_distance).where("doc_id <=> component_id")
             .groupBy("root").agg(F.min(F.struct("doc_id", "content")).alias("of"))
-            .select(F.struct("of.doc_id", "of.content").alias("of")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("content")).alias("of"))
-    return rows.join(kept, "of", "left_semi").dropDuplicates(["of"]).select("row.*")
+            .select(*known(F.col("of.doc_id")), "of.content").distinct())
+    rows = docs.select(F.struct("*").alias("row"), *known(F.col("doc_id").cast("long")),
+                       F.xxhash64(F.col("text").cast("string")).alias("content"))
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def document_fingerprint_groups(spark, sf_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ from rosterhouse.sources.tables import read_table
 
 # Shorter payloads are stored each time: a revisit record would save nothing.
 SHORTEST_REVISIT = 100
-# Pages in one archive file at most; a reader holds one file at a time.
-PAGES_PER_FILE = 2000
+# Pages and bytes in one archive file at most; a reader holds one file at a time.
+PAGES_PER_FILE, BYTES_PER_FILE = 2000, 256 << 20
+# Room for a record's headers, but for its url.
+HEADER_BYTES = 1024
 
 CRLF = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,21 +38,22 @@ def _header(name: str, value: Column) -> Column:
                                F.lit(CRLF)), F.lit(""))
 
 
-def resolve_revisits(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> DataFrame:
+def resolve_revisits(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> tuple[DataFrame, int]:
     """Pages with their payload digest and ``original_id``, the smallest page_id with the same payload.
 
     ``original_id`` is null for payloads shorter than ``shortest`` bytes. Only
-    digests and ids are shuffled to find it.
+    digests and ids are shuffled to find it. Also returns the bytes of the largest page.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"),
                         F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("digest"))
     # Digests that occur once need no lookup: their page is the original. The rest is
     # stored first, so that its size is known and payloads stay where they are if it is small.
+    largest = rows.agg(F.max(F.col("payload_bytes") + F.coalesce(F.octet_length("url"), F.lit(0)))).first()[0]
     originals = stored(rows.where(F.col("payload_bytes") >= shortest).groupBy("digest")
                        .agg(F.min("page_id").alias("original_id"), F.count(F.lit(1)).alias("n"))
                        .where("n > 1").drop("n"), "warc-originals")
-    return rows.join(originals, "digest", "left")
+    return rows.join(originals, "digest", "left"), largest or 0
 
 
 def write_archives(pages: DataFrame, path: str, shortest: int = SHORTEST_REVISIT,
@@ -62,7 +65,8 @@ def write_archives(pages: DataFrame, path: str, shortest: int = SHORTEST_REVISIT
     page_id are responses too. A null html is an empty payload.
     """
     date = (written_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = resolve_revisits(pages, shortest)
+    rows, largest = resolve_revisits(pages, shortest)
+    per_file = max(1, min(PAGES_PER_FILE, BYTES_PER_FILE // (largest + HEADER_BYTES)))
     revisit = F.col("original_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original_id"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.col("payload_bytes"), F.lit(CRLF * 2))
@@ -81,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, shortest: int = SHORTEST_REVISIT
         _header("Content-Length", F.octet_length(block)))
     # A record ends with two line breaks: the line separator of the text writer.
     (rows.select(F.concat(headers, F.lit(CRLF), block).alias("value"))
-         .write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", PAGES_PER_FILE).text(path))
+         .write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", per_file).text(path))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -131,17 +135,19 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def with_originals(records: DataFrame, shortest: int = SHORTEST_REVISIT) -> DataFrame:
-    """Joins revisit records to the response with their payload: adds ``refers_to``, its page_id."""
-    responses = (records.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= shortest))
-                        .groupBy("payload_digest").agg(F.min("page_id").alias("original_id")))
-    wanted = F.when(F.col("record_type") == "revisit", F.col("payload_digest"))
-    return (records.join(responses.withColumnRenamed("payload_digest", "_digest"), wanted == F.col("_digest"), "left")
-                   .withColumn("refers_to", F.col("original_id")).drop("_digest", "original_id"))
+    """Joins revisit records to the response with their payload: adds ``refers_to``, its page_id.
+
+    ``records`` is read several times and best stored.
+    """
+    revisits, responses = (records.where(F.col("record_type") == kind) for kind in ("revisit", "response"))
+    originals = (responses.where(F.col("payload_bytes") >= shortest)
+                          .groupBy("payload_digest").agg(F.min("page_id").alias("refers_to")))
+    return revisits.join(originals, "payload_digest", "left").unionByName(responses.withColumn("refers_to", F.lit(None).cast("long")))
 
 
 def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archives all pages and lists the records that the archives then hold."""
     path = new_run_dir(spark, "warc")
     write_archives(read_table(spark, sf_dir, "pages"), path)
-    return with_originals(read_archives(spark, path, payloads=False)).select(
+    return with_originals(stored(read_archives(spark, path, payloads=False), "warc-records")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

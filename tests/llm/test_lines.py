@@ -33,3 +33,13 @@ def test_failed_lines_go_before_the_document_is_judged(spark):
     assert rows[1].kept and rows[1].cleaned_text == body
     assert not rows[2].kept and rows[2].cleaned_text == ""
     assert not rows[3].kept
+
+
+def test_paragraphs_that_mention_boilerplate_and_verse_stay(spark):
+    told = " ".join(f"Sentence{i} tells{i} of a{i} place called {i * 7} and{i} of its{i} people." for i in range(40))
+    verse = "\n".join(f"and the{i} river{i} goes on{i} under{i} the moon{i}" for i in range(20))
+    texts = [f"{told} They read the privacy policy first.", verse, "\n".join(f"Read our privacy policy, part {i}." for i in range(30))]
+    rows = {r.doc_id: r for r in clean_by_line(documents(spark, texts)).where("n_words > 20").collect()}
+    assert rows[0].kept and rows[0].cleaned_text == texts[0]
+    assert rows[1].kept and rows[1].cleaned_text == verse
+    assert not rows[2].kept

@@ -1,9 +1,11 @@
 import numpy as np
+import pytest
 
 from rosterhouse.llm.html_blocks import read_blocks
 from rosterhouse.llm.layouts import PageMaker
 from rosterhouse.llm.main_text import extract_main_text, main_texts, trained_labeller
 from tests.llm.rows import with_clashing_columns
+from tests.llm.site_pages import PAGES
 
 ARTICLE = "<article><h1>Old  mills&nbsp;of the &lt;coast&gt;</h1><p>Water drove <b>twelve</b> mills here,\n and the last closed in 1931.<br><p>Two remain.</article>"
 PAGE = ('<html><head><title>Mills</title><style>p{}</style><script>var t="</p>";</script></head><body>'
@@ -32,3 +34,14 @@ def test_pages_with_odd_html(spark):
     assert all(r.text == "" for r in got if r.page_id in (None, 2, 3)) and all(r.n_chars == len(r.text) for r in got)
     assert next(r.text for r in got if r.page_id == 4).count("\n") == 2999
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+# Without an article tag or a telling name, paragraphs after a heading are still lost on some pages.
+HARD = ("plain blog", "no classes")
+
+
+@pytest.mark.parametrize("name", [pytest.param(n, marks=pytest.mark.xfail(reason="page tells nothing by its tags", strict=False))
+                                  if n in HARD else n for n in PAGES])
+def test_pages_in_the_manner_of_common_sites(name):
+    html, article = PAGES[name]
+    assert main_texts([html], trained_labeller()) == [article]

@@ -1,6 +1,6 @@
 import numpy as np
 
-from rosterhouse.llm.quality import good_documents, rising_curve, score_documents
+from rosterhouse.llm.quality import FEATURES, RIDGE, fit, good_documents, rising_curve, score_documents, statistics
 from tests.llm.rows import PROSE, documents, with_clashing_columns
 
 WORDS = PROSE.lower().replace(".", "").split()
@@ -51,3 +51,21 @@ def test_curve_rises():
     x, y = rising_curve(np.arange(5.0), np.array([0, 2, 1, 3, 4.0]), np.full(5, 4.0))
     assert (np.diff(y) > 0).all() and (np.diff(x) > 0).all()
     assert np.allclose(y, [0, 3 / 8, 3 / 4, 1])
+
+
+def test_fit_equals_a_direct_solution(spark):
+    docs, labels = corpus(spark, 400)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = [(statistics(texts[r.doc_id].encode()).tolist(), r.quality, r.doc_id % 5) for r in labels.collect()]
+    model = fit(spark.createDataFrame(rows, "stats array<double>, quality int, fold int").repartition(5))
+    used = [(s, q) for s, q, fold in rows if fold > 1]
+    z, y = model.features(np.array([s for s, _ in used])), np.array([q for _, q in used], float)
+    penalty = np.diag([np.sqrt(RIDGE * len(used))] * FEATURES + [np.sqrt(1e-9)])
+    direct = np.linalg.lstsq(np.vstack([z, penalty]), np.concatenate([y, np.zeros(FEATURES + 1)]), rcond=None)[0]
+    assert np.allclose(z @ model.weights, z @ direct, atol=1e-6)
+
+
+def test_very_long_text_is_scored(spark):
+    docs, labels = corpus(spark, 60)
+    long = spark.createDataFrame([(10_000, PROSE * 20_000)], "doc_id long, text string")
+    assert score_documents(docs.select("doc_id", "text").unionAll(long), labels).where("doc_id = 10000 AND score >= 0").count() == 1

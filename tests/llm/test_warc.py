@@ -2,6 +2,7 @@ import tempfile
 
 import pytest
 
+from rosterhouse.llm import warc
 from rosterhouse.llm.warc import parse_records, read_archives, with_originals, write_archives
 from tests.llm import brute
 from tests.llm.rows import expected, tuples, with_clashing_columns
@@ -33,3 +34,13 @@ def test_no_pages_and_broken_archives(spark):
     assert read_archives(spark, path).count() == 0
     with pytest.raises(ValueError):
         list(parse_records(b"HTTP/1.1 200 OK\r\n\r\n"))
+
+
+def test_archives_are_limited_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BYTES_PER_FILE", 300_000)
+    pages = [(i, "u", f"{i}" + "long page " * 10_000) for i in range(9)]
+    path = tempfile.mkdtemp(prefix="warc-") + "/out"
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) == 5 and max(sizes) <= 300_000
+    assert {r.page_id: r.payload_bytes for r in read_archives(spark, path).collect()} == {i: len(html) for i, _, html in pages}
