@@ -117,8 +117,11 @@ def clean_summary(clean: DataFrame) -> DataFrame:
         F.max("hire_year").cast("string").alias("Max hire year"),
         F.min("tenure_years").cast("decimal(5,1)").cast("string").alias("Min tenure"),
         F.max("tenure_years").cast("decimal(5,1)").cast("string").alias("Max tenure"),
-        F.round(F.avg("tenure_years"), 1).cast("decimal(6,1)").cast("string").alias("Avg tenure"),
+        F.sum((F.col("tenure_years") * 10).cast("long")).alias("_tenths"), F.count("tenure_years").alias("_n"),
     )
+    # Whole numbers round the exact mean once, half away from zero.
+    mean = F.expr("signum(_tenths) * ((2 * abs(_tenths) + _n) div nullif(2 * _n, 0)) / 10")
+    agg = agg.withColumn("Avg tenure", mean.cast("decimal(6,1)").cast("string")).drop("_tenths", "_n")
     names = agg.columns
     structs = [F.struct(F.lit(m).alias("metric"), F.col(f"`{m}`").alias("value"), F.lit(i).alias("_o"))
                for i, m in enumerate(names)]
@@ -188,8 +191,7 @@ def conflicting_ids(raw: DataFrame) -> DataFrame:
                     .groupBy("employee_id")
                     .agg(F.sum("_copies").cast("long").alias("raw_rows"),
                          F.count(F.lit(1)).cast("long").alias("versions"))
-                    .where(F.col("versions") >= 2)
-                    .orderBy("employee_id"))
+                    .where(F.col("versions") >= 2))
 
 
 def constraint_violations(clean: DataFrame) -> DataFrame:
@@ -215,8 +217,7 @@ def constraint_violations(clean: DataFrame) -> DataFrame:
     )
     return (per_id.select("employee_id", F.explode(rules).alias("r"))
                   .where(F.col("r.rows").isNotNull())
-                  .select("r.rule", "employee_id", F.col("r.rows").cast("long").alias("rows"))
-                  .orderBy("rule", F.col("employee_id").asc_nulls_first()))
+                  .select("r.rule", "employee_id", F.col("r.rows").cast("long").alias("rows")))
 
 
 MART_KEYS = [

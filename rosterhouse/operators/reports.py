@@ -238,7 +238,7 @@ def high_performers(star: Star, min_score: int = HIGH_PERFORMER_SCORE) -> DataFr
                          "performance_rating_key", "inner")
     df = with_dimensions(star, ["dim_department", "dim_job_level"], fact=top)
     return df.select("employee_id", "department_name", "job_level_name", "performance_rating",
-                     "salary").orderBy("employee_id")
+                     "salary")
 
 
 def _hires_by(star: Star, by: Sequence[str], dims: Sequence[str]) -> DataFrame:

@@ -125,10 +125,13 @@ def export_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_clean_by_hire_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_rows(read_employee_records(spark, base_dir))
-    path = new_run_dir(spark, "clean_by_hire_year")
+    # Staged first, as dealing rows out by ranges reads them twice.
+    wh, path = warehouse_at(spark, None), new_run_dir(spark, "clean_by_hire_year")
+    staged = wh.stage("work", ingest.CLEAN_TABLE, clean_rows(read_employee_records(spark, base_dir)), wh.new_run_id(), count=False)
+    clean = wh.read_staged(staged)
     sinks.write_clustered(clean, path, partition_by="hire_year",
                           sort_by=["department", "job_level", "salary"])
+    wh.discard(staged)
     return sinks.read_clustered(spark, path, clean.columns, "hire_year")
 
 
