@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterhouse.config import ACTIVE_STATUS, GONE_STATUSES, STATUS_LIST
+from rosterhouse.config import ACTIVE_STATUS, GONE_STATUSES, SNAPSHOT_DATE, STATUS_LIST
 from rosterhouse.functions.columns import pct
 from rosterhouse.operators.relational import sized_broadcast
 from rosterhouse.operators.reports import with_dimensions
@@ -122,3 +122,23 @@ def attrition_rates(star: Star, periods: DataFrame) -> DataFrame:
                   .select("year", "department_name", "resigned", "terminated", "avg_headcount",
                           pct(exits, "avg_headcount").alias("attrition_pct"))
                   .orderBy("year", "department_name"))
+
+
+def retention(periods: DataFrame, last_year: int = SNAPSHOT_DATE.year) -> DataFrame:
+    """Per hire year and number of years after: how many were hired, and how many of them are employed then.
+
+    The day that counts is the anniversary of each employee's own hire, 28 February for
+    a hire on the 29th. Years after ``last_year`` are not known yet and have no rows.
+    """
+    hired_on = F.min("valid_from").over(Window.partitionBy("employee_id"))
+    known = (periods.withColumn("_hired", hired_on).withColumn("hire_year", F.year("_hired").cast("smallint"))
+                    .where(F.col("hire_year") < last_year))
+    years = F.explode(F.sequence(F.lit(1), F.lit(last_year) - F.col("hire_year").cast("int"))).alias("years_after")
+    day = F.add_months("_hired", F.col("years_after") * 12)
+    there = (known.where(~F.col("status").isin(*GONE_STATUSES)).select("*", years)
+                  .where((day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day <= F.col("valid_to"))))
+                  .groupBy("hire_year", "years_after").agg(F.count(F.lit(1)).alias("employed")))
+    hires = known.where(F.col("valid_from") == F.col("_hired")).groupBy("hire_year").agg(F.count(F.lit(1)).alias("hired"))
+    return (hires.select("*", years).join(there, ["hire_year", "years_after"], "left")
+                 .select("hire_year", "years_after", "hired", zero("employed"))
+                 .withColumn("retention_pct", pct("employed", "hired")).orderBy("hire_year", "years_after"))

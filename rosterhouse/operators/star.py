@@ -39,17 +39,28 @@ def rating_scores(codes: DataFrame) -> DataFrame:
                  .dropDuplicates(["_rating_code"]))
 
 
-def distinct_with_versions(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with ``_versions``, how many of them share the employee id.
+def contested_ids(raw: DataFrame) -> DataFrame:
+    """(contested_id): employee ids that differing raw rows share.
 
-    The rows are shuffled once, by id; removing repeats and counting both work on
-    that partitioning. Rows without an id share nothing and are dealt out by content.
+    Rows are compared by a 128-bit hash whose least and greatest value per id are
+    found before anything is shuffled, so an id on most rows costs no more than others.
     """
-    keyed = raw.select(*RAW_COLUMNS, F.when(F.col("employee_id").isNull(), F.xxhash64(*RAW_COLUMNS)).alias("_spread"))
-    key = ["employee_id", "_spread"]
-    return (keyed.repartition(*key).distinct()
-                 .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-                 .drop("_spread"))
+    # Hashes skip NULLs; which columns are NULL is hashed as a text of its own.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in RAW_COLUMNS])
+    halves = [F.xxhash64(F.lit(seed), nulls, *RAW_COLUMNS) for seed in (0, 1)]
+    spans = raw.where(F.col("employee_id").isNotNull()).groupBy(F.col("employee_id").alias("contested_id")).agg(
+        *[f(h).alias(f"_{f.__name__}{i}") for i, h in enumerate(halves) for f in (F.min, F.max)])
+    return spans.where("_min0 <> _max0 OR _min1 <> _max1").select("contested_id")
+
+
+def distinct_with_conflicts(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with ``_conflict``, whether a differing row has the same employee id.
+
+    Whole rows are shuffled once, by their content: rows of one id spread over all tasks.
+    """
+    contested, _ = small_lookup(contested_ids(raw))
+    return (raw.select(*RAW_COLUMNS).distinct().join(contested, F.col("employee_id") == F.col("contested_id"), "left")
+               .withColumn("_conflict", F.col("contested_id").isNotNull()).drop("contested_id"))
 
 
 def quarantine_reason(required: list[str] = REQUIRED_COLUMNS) -> Column:
@@ -61,7 +72,7 @@ def quarantine_reason(required: list[str] = REQUIRED_COLUMNS) -> Column:
     for c, limit in LENGTH_LIMITS.items():
         too_long = too_long | F.coalesce(F.length(c) > limit, F.lit(False))
     return (F.when(F.col("employee_id").isNull(), F.lit("null_id"))
-             .when(F.coalesce(F.col("_versions"), F.lit(1)) > 1, F.lit("conflicting_id"))
+             .when(F.col("_conflict"), F.lit("conflicting_id"))
              .when(any_null, F.lit("null_value"))
              .when(F.col("rating_score").isNull(), F.lit("unknown_rating"))
              .when(too_long, F.lit("too_long")))
@@ -74,13 +85,13 @@ def classify_rows(raw: DataFrame, codes: DataFrame, stats: CleaningStats,
     Columns: the clean columns, ``rating_score``, ``reason`` and the raw columns
     prefixed ``raw_``, which only rows with a reason fill.
     """
-    prefixed = distinct_with_versions(raw).select(*RAW_COLUMNS, "_versions",
+    prefixed = distinct_with_conflicts(raw).select(*RAW_COLUMNS, "_conflict",
                                     *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS])
     cleaned = apply_cleaning(prefixed, stats, cleaned_at, as_of,
-                             keep=["_versions"] + [f"raw_{c}" for c in RAW_COLUMNS])
+                             keep=["_conflict"] + [f"raw_{c}" for c in RAW_COLUMNS])
     scored = cleaned.join(F.broadcast(rating_scores(codes)),
                           F.col("performance_rating") == F.col("_rating_code"), "left").drop("_rating_code")
-    judged = scored.withColumn("reason", quarantine_reason()).drop("_versions")
+    judged = scored.withColumn("reason", quarantine_reason()).drop("_conflict")
     return judged.withColumns({f"raw_{c}": F.when(F.col("reason").isNotNull(), F.col(f"raw_{c}")) for c in RAW_COLUMNS})
 
 
@@ -214,6 +225,11 @@ def resolve_keys(df: DataFrame, dims: dict[str, DataFrame],
     return df
 
 
+def published_salary() -> Column:
+    """The clean salary, a double, as the fact holds it: two casts round it half up to cents."""
+    return F.col("salary").cast("decimal(13,3)").cast("decimal(10,2)")
+
+
 def fact_employee(publishable: DataFrame, dims: dict[str, DataFrame],
                   dim_rows: dict[str, int] | None = None) -> DataFrame:
     """One row per publishable employee with six looked-up keys and a computed date key."""
@@ -222,8 +238,7 @@ def fact_employee(publishable: DataFrame, dims: dict[str, DataFrame],
         "employee_id", "department_key", "job_level_key", "location_key",
         date_key("hire_date").alias("hire_date_key"),
         "performance_rating_key", "status_key", "work_mode_key",
-        # Clean salary is a double; two casts round it half up to cents.
-        F.col("salary").cast("decimal(13,3)").cast("decimal(10,2)").alias("salary"),
+        published_salary().alias("salary"),
         "age", "experience_years", "tenure_years",
     ).select(*FACT_COLUMNS)
 

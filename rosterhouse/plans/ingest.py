@@ -96,7 +96,7 @@ def clean_gates(raw: DataFrame, clean: DataFrame, strict: bool = False) -> list[
 
 def refresh_warehouse(spark: SparkSession, files: DataFrame, codes: DataFrame,
                       warehouse: Warehouse, cleaned_at: dt.datetime | None = None,
-                      as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+                      as_of: dt.date = SNAPSHOT_DATE, run_id: str | None = None) -> DataFrame:
     """Load, clean, build and check; each stage reads the tables the one before staged.
 
     Every layer passes its gates before the next stage starts, and all layers
@@ -104,7 +104,7 @@ def refresh_warehouse(spark: SparkSession, files: DataFrame, codes: DataFrame,
     the previous run's tables as readers see them, and can simply be rerun.
     Returns (layer, table_name, row_count) of the tables the run published.
     """
-    run_id = warehouse.new_run_id()
+    run_id = run_id or warehouse.new_run_id()
     cleaned_at = cleaned_at or run_timestamp()
     load = load_extracts(spark, files, warehouse, run_id, publish=False)
 

@@ -142,6 +142,12 @@ def build_star(spark: SparkSession, base_dir: str, warehouse: str | None = None)
     return publish_star(spark, base_dir, warehouse, collect_statistics=True).fact
 
 
+def build_correction_log(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every repaired value of the mart's employees, as delivered and as published."""
+    return mart.build_correction_log(spark, read_employee_records(spark, base_dir), read_reference_codes(spark, base_dir),
+                                     warehouse_at(spark, warehouse))
+
+
 def mart_quarantine(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     return published_star(spark, base_dir, warehouse).quarantine
 
@@ -229,6 +235,17 @@ def attrition_rates(spark: SparkSession, base_dir: str, warehouse: str | None =
     return history.attrition_rates(*star_with_history(spark, base_dir, warehouse))
 
 
+def retention_by_hire_year(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Per hire year, how many of those hired are still employed one, two and more years later."""
+    return history.retention(star_with_history(spark, base_dir, warehouse)[1])
+
+
+def remove_replaced_runs(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Refreshes the warehouse day by day of delivery and deletes the tables of the runs that were replaced."""
+    return kept.refresh_daily(spark, read_extract_files(spark, base_dir), read_reference_codes(spark, base_dir),
+                              warehouse_at(spark, warehouse))
+
+
 def mart_history(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keeps a mart per day of deliveries and compares departments between them."""
     marts = kept.MartHistory(spark, warehouse or new_run_dir(spark, "mart-history"))

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterhouse.config import SNAPSHOT_DATE
-from rosterhouse.operators.cleaning import CleaningStats, cleaning_stats, run_timestamp
+from rosterhouse.operators.cleaning import CleaningStats, apply_cleaning, cleaning_stats, run_timestamp
 from rosterhouse.operators.constraints import enforce, require_unique, row_rules
 from rosterhouse.operators.quality import MART_KEYS
 from rosterhouse.operators.relational import sized_broadcast
 from rosterhouse.operators.profiling import column_statistics
 from rosterhouse.operators.star import (
     DIMENSIONS, Star, build_dimensions, classify_rows, fact_employee, publishable_rows,
-    quarantine_rows,
+    published_salary, quarantine_rows,
 )
 from rosterhouse.schemas import DIMENSION_TABLES, FACT_COLUMNS, MART_TABLES, RAW_COLUMNS
 from rosterhouse.sources.warehouse import StagedTable, Warehouse
@@ -145,6 +145,38 @@ def build_star(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse:
     return StarBuild(run_id, star, staged, results)
 
 
+CORRECTION_LOG = "correction_log"
+# Repaired columns with the flag that tells it.
+REPAIRED = {"experience_years": "was_exp_corrected", "salary": "was_salary_corrected", "age": "was_age_corrected",
+            "performance_rating": "was_rating_imputed"}
+
+
+def correction_log(raw: DataFrame, fact: DataFrame, stats: CleaningStats) -> DataFrame:
+    """One row per fact employee and repaired column, with the delivered and the published value as text."""
+    kept = [F.col(c).alias(f"raw_{c}") for c in REPAIRED]
+    cleaned = apply_cleaning(raw.select(*RAW_COLUMNS, *kept), stats, run_timestamp(), keep=[f"raw_{c}" for c in REPAIRED])
+    money = cleaned.withColumn("salary", published_salary())
+    values = F.array(*[F.when(F.col(flag), F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{c}").cast("string").alias("raw_value"),
+                                                    F.col(c).cast("string").alias("published_value")))
+                       for c, flag in REPAIRED.items()])
+    repaired = money.select("employee_id", F.explode(F.filter(values, lambda v: v.isNotNull())).alias("v")).select("employee_id", "v.*")
+    # An employee in the fact has one raw row, delivered once or repeatedly.
+    return repaired.distinct().join(fact.select("employee_id"), "employee_id", "left_semi")
+
+
+def build_correction_log(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Builds the mart and, from the same cleaning statistics, the log of every repaired value beside it."""
+    stats, run_id = cleaning_stats(raw), warehouse.new_run_id()
+    build = build_star(spark, raw, codes, warehouse, run_id=run_id, stats=stats, collect_statistics=False, publish=False)
+    staged = warehouse.stage(MART, CORRECTION_LOG, correction_log(raw, build.star.fact, stats), run_id)
+    log = warehouse.read_staged(staged)
+    unknown = log.join(build.star.fact, "employee_id", "left_anti").agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit(CORRECTION_LOG).alias("table_name"), F.lit("employees are in the fact").alias("rule"), "violations")
+    enforce([unknown, require_unique(log, ["employee_id", "column_name"], CORRECTION_LOG)])
+    warehouse.publish(run_id, [*build.staged.values(), staged])
+    return log
+
+
 def read_published_star(warehouse: Warehouse) -> Star:
     """The mart tables readers currently see, with their recorded row counts."""
     current = {n: warehouse.current(MART, n) for n in (*MART_TABLES, "mart_quarantine")}

@@ -10,12 +10,13 @@ folders. Nothing is ever overwritten in place.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +45,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_published"
+        # Folders that this object wrote, with their runs: the only ones it ever deletes.
+        self._written: dict[str, str] = {}
 
     @staticmethod
     def new_run_id() -> str:
@@ -56,6 +59,7 @@ class Warehouse:
               partition_by: Sequence[str] = (), count: bool = True) -> StagedTable:
         """Writes ``df`` to this run's folder for the table; readers do not see it yet."""
         path = self.table_path(layer, name, run_id)
+        self._written[path] = run_id
         # The row count is observed while writing, so it costs no extra job.
         observed = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -81,6 +85,40 @@ class Warehouse:
         system, path = self._locate(staged.path)
         system.delete(path, True)
 
+    def stored_bytes(self) -> dict[str, int]:
+        """Bytes that each run of this object still stores."""
+        found = dict.fromkeys(self._written.values(), 0)
+        for path, run_id in self._written.items():
+            system, located = self._locate(path)
+            if system.exists(located):
+                found[run_id] += system.getContentSummary(located).getLength()
+        return found
+
+    def remove_replaced(self, waiting_s: float = 86_400) -> dict[str, int]:
+        """Deletes the tables that readers no longer see, and returns the bytes freed of each run.
+
+        Only what this object wrote is deleted. A run that published nothing may have
+        failed or still be at work: its tables go once nothing was written to them for
+        ``waiting_s`` seconds.
+        """
+        log = self._log()
+        if log is None:
+            return dict.fromkeys(self._written.values(), 0)
+        newest = Window.partitionBy("layer", "table_name").orderBy(F.col("published_at").desc(), F.col("run_id").desc())
+        rows = log.select("path", "run_id", (F.row_number().over(newest) == 1).alias("current")).collect()
+        # A published path may be a part of the folder that was written.
+        current, published = [r["path"] for r in rows if r["current"]], {r["run_id"] for r in rows}
+        before = self.stored_bytes()
+        for path, run_id in self._written.items():
+            system, located = self._locate(path)
+            if any(f"{c}/".startswith(f"{path}/") for c in current) or not system.exists(located):
+                continue
+            idle = time.time() - system.getFileStatus(located).getModificationTime() / 1000
+            if run_id in published or idle >= waiting_s:
+                system.delete(located, True)
+        after = self.stored_bytes()
+        return {run_id: size - after[run_id] for run_id, size in before.items()}
+
     def _locate(self, name: str):
         """The file system of a path, and the path as it takes it."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
@@ -116,7 +154,6 @@ class Warehouse:
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], "layer string, table_name string, row_count bigint")
-        from pyspark.sql import Window
         w = Window.partitionBy("layer", "table_name").orderBy(F.col("published_at").desc(),
                                                              F.col("run_id").desc())
         return (log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")

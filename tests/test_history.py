@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from rosterhouse.operators.history import attrition_rates, net_workforce_growth
+from rosterhouse.operators.history import attrition_rates, net_workforce_growth, retention
 from rosterhouse.plans.history import MartHistory, build_status_history, compare_runs, keep_daily_marts
 from rosterhouse.plans.mart import build_star
 from rosterhouse.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -101,3 +101,13 @@ def test_kept_marts(spark, tmp_path):
     # Publishing a run again replaces that run only.
     history.add("2026-12-02", spark.createDataFrame([a], RAW_SCHEMA), code_table(spark))
     assert [history.star(r).fact.count() for r in history.runs()] == [0, 1, 2]
+
+
+def test_retention_on_anniversaries(spark):
+    """A is hired on 29 February, leaves on 28 February 2022 and is back a year later; B leaves the day after an anniversary."""
+    periods = spark.createDataFrame([
+        ("A", "Active", D(2020, 2, 29), D(2022, 2, 27)), ("A", "Resigned", D(2022, 2, 28), D(2023, 2, 27)), ("A", "On Leave", D(2023, 2, 28), None),
+        ("B", "Active", D(2020, 6, 1), D(2021, 6, 1)), ("B", "Terminated", D(2021, 6, 2), None), ("C", "Active", D(2024, 1, 1), None),
+    ], "employee_id string, status string, valid_from date, valid_to date")
+    assert [tuple(r) for r in retention(periods, 2024).collect()] == [
+        (2020, 1, 2, 2, 100.0), (2020, 2, 2, 0, 0.0), (2020, 3, 2, 1, 50.0), (2020, 4, 2, 1, 50.0)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.operators import quality, reports
 from rosterhouse.operators.constraints import GateError
+from rosterhouse.operators.star import distinct_with_conflicts
 from rosterhouse.plans.mart import MART, build_star, dimension_gate, fact_gate
 from rosterhouse.schemas import RAW_SCHEMA
 from rosterhouse.sources.tables import read_employee_records, read_reference_codes
@@ -158,3 +159,15 @@ def test_hires_by_period_grains_agree(spark, tmp_path_factory):
     n = star.fact.count()
     for grain in ("year", "quarter", "month"):
         assert sum(r["hires"] for r in reports.hires_by_period(star, grain).collect()) == n
+
+
+def test_hot_id_is_spread_over_tasks(spark):
+    """Most rows share a placeholder id, as a source system may write for employees without one."""
+    rows = [row("", salary=str(i)) for i in range(2000)] + [row(f"B{i}") for i in range(50)] + [row("B1"), row("B2", dept=None), row(None), row(None)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(4)
+    found = distinct_with_conflicts(raw)
+    flagged = {(r.employee_id, r._conflict) for r in found.collect()}
+    assert flagged == {("", True), ("B2", True), (None, False), *((f"B{i}", False) for i in range(50) if i != 2)}
+    assert found.count() == 2000 + 50 + 1 + 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(employee_id" not in plan.split("BroadcastExchange")[0]

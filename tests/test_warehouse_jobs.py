@@ -9,6 +9,7 @@ import pytest
 from rosterhouse.functions.quantiles import value_histogram, with_ranks, with_ranks_distributed
 from rosterhouse.plans import jobs, mart
 from rosterhouse.schemas import RAW_SCHEMA
+from rosterhouse.sources.warehouse import Warehouse
 from tests.test_star import CODES, row
 
 # Made-up staff: two departments, one label of its own, one member of each work mode missing somewhere.
@@ -63,3 +64,21 @@ def test_ranks_by_slices_keep_the_null_group(spark):
     ranks = lambda ranked: sorted(map(tuple, ranked.select("g", "_v", "_c", "_cum", "_n").collect()), key=str)
     assert ranks(with_ranks_distributed(hist, ["g"])) == ranks(with_ranks(hist, ["g"]))
     assert len(ranks(with_ranks(hist, ["g"]))) == 4
+
+
+def test_replaced_runs_are_removed(spark, tmp_path):
+    wh, other = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    strange = other.stage("raw", "t", spark.range(9), "elsewhere")
+    for run, n in (("r1", 1), ("r2", 2), ("r3", 3)):
+        wh.publish(run, [wh.stage("raw", "t", spark.range(n), run)])
+    kept = wh.stage("raw", "u", spark.range(4), "r2")
+    wh.publish("r2", [kept])  # a table of an older run may still be in use
+    at_work = wh.stage("raw", "t", spark.range(5), "r4")
+    freed = wh.remove_replaced()
+    assert freed["r1"] > 0 and freed["r2"] > 0 and freed["r3"] == freed["r4"] == 0
+    left = wh.stored_bytes()
+    assert left["r1"] == 0 and left["r2"] > 0 and left["r3"] > 0
+    assert (wh.read("raw", "t").count(), wh.read("raw", "u").count(), wh.read_staged(at_work).count()) == (3, 4, 5)
+    assert not any(wh.remove_replaced().values())
+    assert wh.remove_replaced(waiting_s=0)["r4"] > 0
+    assert other.read_staged(strange).count() == 9
