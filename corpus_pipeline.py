@@ -2,6 +2,8 @@
 
 Every stage takes (spark, documents, folder of source tables) and gets what the
 stage before it kept. ``run`` stores each result before the next stage reads it.
+Null texts count as empty, repeated rows are treated each like any other until the
+near-duplicates go, other columns pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations
