@@ -24,7 +24,7 @@ from rosterhouse.operators.cleaning import apply_cleaning, cleaning_stats, run_t
 from rosterhouse.operators.cleaning import clean_employees as clean_rows
 from rosterhouse.operators.constraints import enforce
 from rosterhouse.operators.star import Star
-from rosterhouse.plans import deliveries, ingest, mart
+from rosterhouse.plans import deliveries, filters, ingest, mart, versions
 from rosterhouse.plans import history as kept
 from rosterhouse.schemas import RAW_COLUMNS
 from rosterhouse.session import new_run_dir
@@ -87,6 +87,11 @@ def merge_extract_deliveries(spark: SparkSession, base_dir: str, warehouse: str
     return merged.select(*RAW_COLUMNS, "file_name")
 
 
+def build_employee_versions(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every version of each employee's record, with the files that brought and replaced it."""
+    return versions.extend_versions(read_extract_files(spark, base_dir), warehouse_at(spark, warehouse))
+
+
 def conform_labels(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Spelling variants of each label with the one that replaces them.
 
@@ -148,6 +153,13 @@ def build_correction_log(spark: SparkSession, base_dir: str, warehouse: str | No
                                      warehouse_at(spark, warehouse))
 
 
+def publish_fact_for_filters(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publishes the fact for reads by any one of its keys, and reports the rows that each such read opens."""
+    wh = warehouse_at(spark, warehouse)
+    star = published_star(spark, base_dir, warehouse) if warehouse else publish_star(spark, base_dir, wh.root)
+    return filters.publish_for_filters(star, wh)
+
+
 def mart_quarantine(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     return published_star(spark, base_dir, warehouse).quarantine
 
@@ -235,6 +247,12 @@ def attrition_rates(spark: SparkSession, base_dir: str, warehouse: str | None =
     return history.attrition_rates(*star_with_history(spark, base_dir, warehouse))
 
 
+def attrition_risk(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """How likely every current employee is to leave within the next year."""
+    wh = warehouse_at(spark, warehouse)
+    return kept.rate_exit_risks(*star_with_history(spark, base_dir, warehouse), wh)
+
+
 def retention_by_hire_year(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per hire year, how many of those hired are still employed one, two and more years later."""
     return history.retention(star_with_history(spark, base_dir, warehouse)[1])

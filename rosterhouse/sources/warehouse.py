@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -56,13 +56,14 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}/run={run_id}"
 
     def stage(self, layer: str, name: str, df: DataFrame, run_id: str,
-              partition_by: Sequence[str] = (), count: bool = True) -> StagedTable:
+              partition_by: Sequence[str] = (), count: bool = True,
+              options: Mapping[str, str | int] | None = None) -> StagedTable:
         """Writes ``df`` to this run's folder for the table; readers do not see it yet."""
         path = self.table_path(layer, name, run_id)
         self._written[path] = run_id
         # The row count is observed while writing, so it costs no extra job.
         observed = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
