@@ -1,12 +1,13 @@
 """Structured Streaming ingest of extract files.
 
 Each arriving row is one whole CSV file, so parsing and the accept-or-reject
-decision are stateless per row (see :mod:`rosterhouse.sources.extracts`): a
-file's records are written in the same micro-batch as the file, whole or not
-at all. Accepted records and rejected file names go to two Parquet file
-sinks, whose commit logs make every micro-batch land exactly once; a restart
-from the checkpoint resumes after the last committed batch, so no file is
-lost or loaded twice. Late files are simply loaded when they arrive.
+decision are stateless per row (see :mod:`rosterhouse.sources.extracts`). One
+query parses every file once and appends the result to a Parquet sink; two
+more read that sink and append the accepted records and the names of rejected
+files to theirs. The sinks' commit logs make every micro-batch land exactly
+once, a file's records whole or not at all; a restart from the checkpoints
+resumes after the last committed batch, so no file is lost or loaded twice.
+Late files are simply loaded when they arrive.
 """
 
 from __future__ import annotations
@@ -39,13 +40,14 @@ def read_extract_stream(spark: SparkSession, landing_dir: str,
 
 @dataclass
 class ExtractIngest:
+    parsing: StreamingQuery
     records: StreamingQuery
     rejects: StreamingQuery
 
-    def await_caught_up(self) -> None:
-        """Waits until both queries have processed what was available and stopped."""
-        self.records.awaitTermination()
-        self.rejects.awaitTermination()
+    def await_stopped(self) -> None:
+        """Waits until all queries have stopped, by themselves or on request."""
+        for query in (self.parsing, self.records, self.rejects):
+            query.awaitTermination()
 
 
 def start_extract_ingest(files: DataFrame, raw_path: str, rejects_path: str,
@@ -54,8 +56,10 @@ def start_extract_ingest(files: DataFrame, raw_path: str, rejects_path: str,
     """Starts appending accepted records to ``raw_path`` and rejected files to ``rejects_path``.
 
     With ``available_now`` the queries process every file present and stop;
-    otherwise they keep running on ``processing_time`` triggers.
+    otherwise they keep running on ``processing_time`` triggers. Parsed files are
+    kept in ``checkpoint_dir``.
     """
+    spark, parsed_path = files.sparkSession, f"{checkpoint_dir}/parsed_files"
     parsed = parse_extract_files(files)
 
     def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
@@ -67,8 +71,14 @@ def start_extract_ingest(files: DataFrame, raw_path: str, rejects_path: str,
             writer = writer.trigger(processingTime=processing_time)
         return writer.start()
 
-    return ExtractIngest(records=start(typed_records(parsed), raw_path, "records"),
-                         rejects=start(rejected_files(parsed), rejects_path, "rejects"))
+    parsing = start(parsed, parsed_path, "parsing")
+    if available_now:
+        parsing.awaitTermination()  # the other queries take what is there when they start
+    folder = spark._jvm.org.apache.hadoop.fs.Path(parsed_path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    stored = spark.readStream.schema(parsed.schema).parquet(parsed_path)
+    return ExtractIngest(parsing, records=start(typed_records(stored), raw_path, "records"),
+                         rejects=start(rejected_files(stored), rejects_path, "rejects"))
 
 
 def ingest_into_raw_layer(files: DataFrame, warehouse: Warehouse) -> None:
@@ -78,6 +88,6 @@ def ingest_into_raw_layer(files: DataFrame, warehouse: Warehouse) -> None:
     folder makes it the raw layer, in place of an earlier batch load.
     """
     paths = {name: warehouse.table_path(RAW, name, "stream") for name in (RAW_TABLE, "rejected_files")}
-    start_extract_ingest(files, *paths.values(), f"{warehouse.root}/_stream").await_caught_up()
+    start_extract_ingest(files, *paths.values(), f"{warehouse.root}/_stream").await_stopped()
     warehouse.publish("stream", [StagedTable(RAW, name, path, warehouse.spark.read.parquet(path).count())
                                  for name, path in paths.items()])
