@@ -130,7 +130,9 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): all pairs of near words, in both orders; a pair may come up repeatedly.
 
     Pivots are looked up in the prefixes together with a half of the word, so that a
-    bigram shared by very many words makes no large group.
+    bigram shared by very many words makes no large group. All joins of words are merge
+    joins: Spark takes the size of the index for that of the short word list and would
+    otherwise send the whole index through the driver.
     """
     counts = bigram_counts(words)
     ranks = {gram: i for i, gram in enumerate(sorted(counts, key=lambda g: (counts[g], g)))}
@@ -159,7 +161,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     schema = "key long, word string, n long, last int, low int, high int"
     a, b = (words.select("word", "n").mapInArrow(index(pivots), schema).alias(name) for pivots, name in ((True, "a"), (False, "b")))
-    near = a.join(b, F.expr("a.key = b.key AND a.last <= b.last AND a.low <= b.high + 1 AND b.low <= a.high + 1 "
+    near = a.join(b.hint("merge"), F.expr("a.key = b.key AND a.last <= b.last AND a.low <= b.high + 1 AND b.low <= a.high + 1 "
                             "AND a.word <> b.word AND levenshtein(a.word, b.word, 1) = 1"))
     one, other = (F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{x}.n").alias("n"), F.col(f"{y}.word").alias("near"),
                            F.col(f"{y}.n").alias("near_n")) for x, y in ("ab", "ba"))
@@ -177,7 +179,7 @@ def roots(forms: DataFrame) -> DataFrame:
     while True:
         seen = Observation()
         further = ends.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        longer = ends.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next")
+        longer = ends.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next")
         longer = longer.observe(seen, F.count("next").alias("moved")).select("word", "root")
         before, ends = ends, stored(longer, "spelling")
         release(before)
@@ -203,7 +205,7 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     near = stored(near.select("word", "n_near", F.when(frequent, F.col("top.near")).alias("form"),
                               F.when(frequent, F.col("top.near_n")).alias("form_n")), "spelling")
     ends = roots(near.where("form IS NOT NULL"))
-    return words.join(near, "word", "left").join(ends, "word", "left").select(
+    return words.join(near.hint("merge"), "word", "left").join(ends.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         "form_n")
 

@@ -4,7 +4,7 @@ from zlib import crc32
 
 import numpy as np
 
-from rosterhouse.llm.spelling import prefix_and_pivots, spelling_variants
+from rosterhouse.llm.spelling import near_words, prefix_and_pivots, spelling_variants
 from tests.llm.rows import TEXTS, documents, expected, tuples, with_clashing_columns
 
 
@@ -65,3 +65,12 @@ def test_pivots_are_disjoint_and_cheapest():
 def test_no_words(spark):
     assert spelling_variants(documents(spark).limit(0)).count() == 0
     assert spelling_variants(documents(spark, [None, "", "one two three"])).where("n > 3").count() == 0
+
+
+def test_word_tables_are_not_broadcast(spark):
+    """Not even a short word list: its index is many times as large as Spark expects."""
+    words = spark.createDataFrame([("colour", 9), ("color", 3), ("house", 4)], "word string, n long")
+    found = spelling_variants(documents(spark, ["colour colour colour color color color house house house"]))
+    for table in (near_words(words), found):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
