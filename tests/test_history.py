@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 
 from rosterhouse.operators.history import attrition_rates, net_workforce_growth, retention
+from rosterhouse.plans import history as plans
 from rosterhouse.plans.history import MartHistory, build_status_history, compare_runs, keep_daily_marts
 from rosterhouse.plans.mart import build_star
 from rosterhouse.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -111,3 +113,28 @@ def test_retention_on_anniversaries(spark):
     ], "employee_id string, status string, valid_from date, valid_to date")
     assert [tuple(r) for r in retention(periods, 2024).collect()] == [
         (2020, 1, 2, 2, 100.0), (2020, 2, 2, 0, 0.0), (2020, 3, 2, 1, 50.0), (2020, 4, 2, 1, 50.0)]
+
+
+def two_days(spark):
+    """Made-up deliveries of one employee each."""
+    return spark.createDataFrame([
+        (f"{day}.csv", dt.datetime(2026, 12, day, 9), extract(person(f"E{day}", "Sales", "2020-03-01"))) for day in (1, 2)],
+        "file_name string, received_at timestamp, content string")
+
+
+def meeting(monkeypatch, module):
+    """Lets the mart builds of a module start only when two of them are under way."""
+    both = Barrier(2, timeout=60)
+
+    def build(*args, **options):
+        both.wait()
+        return build_star(*args, **options)
+
+    monkeypatch.setattr(module, "build_star", build)
+
+
+def test_days_are_kept_side_by_side(spark, tmp_path, monkeypatch):
+    meeting(monkeypatch, plans)
+    history = MartHistory(spark, str(tmp_path / "marts"))
+    assert keep_daily_marts(spark, two_days(spark), code_table(spark), history) == ["2026-12-01", "2026-12-02"]
+    assert [history.star(r).fact.count() for r in history.runs()] == [1, 2]
