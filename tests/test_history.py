@@ -10,7 +10,8 @@ import pytest
 
 from rosterhouse.operators.history import attrition_rates, net_workforce_growth, retention
 from rosterhouse.plans import history as plans
-from rosterhouse.plans.history import MartHistory, build_status_history, compare_runs, keep_daily_marts
+from rosterhouse.plans import ingest
+from rosterhouse.plans.history import MartHistory, build_status_history, compare_runs, keep_daily_marts, refresh_daily
 from rosterhouse.plans.mart import build_star
 from rosterhouse.schemas import RAW_COLUMNS, RAW_SCHEMA
 from rosterhouse.sources.warehouse import Warehouse
@@ -138,3 +139,12 @@ def test_days_are_kept_side_by_side(spark, tmp_path, monkeypatch):
     history = MartHistory(spark, str(tmp_path / "marts"))
     assert keep_daily_marts(spark, two_days(spark), code_table(spark), history) == ["2026-12-01", "2026-12-02"]
     assert [history.star(r).fact.count() for r in history.runs()] == [1, 2]
+
+
+def test_days_are_refreshed_side_by_side(spark, tmp_path, monkeypatch):
+    meeting(monkeypatch, ingest)
+    wh = Warehouse(spark, str(tmp_path / "daily"))
+    first, last = refresh_daily(spark, two_days(spark), code_table(spark), wh).collect()
+    assert tuple(first)[:3] == ("2026-12-01", 1, False) and first["freed_bytes"] > 0 and first["left_bytes"] == 0
+    assert tuple(last)[:4] == ("2026-12-02", 2, True, 0) and last["left_bytes"] > 0
+    assert wh.read("mart", "fact_employee").count() == 2 and not any(wh.remove_replaced().values())
