@@ -34,9 +34,12 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as a folder of CSV files, each with a header line."""
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+def export_csv(df: DataFrame, path: str, max_records_per_file: int = 250_000) -> None:
+    """Writes ``df`` as a folder of CSV files, each with a header line.
+
+    A file whose fields may hold line breaks is read by one task, so the size of files is limited.
+    """
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", max_records_per_file).mode("errorifexists").csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -44,6 +44,14 @@ def test_csv_round_trip_is_exact(spark, odd_clean, scratch):
     assert back.exceptAll(odd_clean).count() == 0 and odd_clean.exceptAll(back).count() == 0
 
 
+def test_csv_files_are_limited(spark, odd_clean, scratch):
+    path = os.path.join(scratch, "limited")
+    rows = odd_clean.coalesce(1)
+    sinks.export_csv(rows, path, max_records_per_file=100)
+    assert len(glob.glob(os.path.join(path, "*.csv"))) == -(-rows.count() // 100) > 1
+    assert sinks.read_clean_csv(spark, path).count() == rows.count()
+
+
 def test_clustered_layout(spark, odd_clean, scratch):
     path = os.path.join(scratch, "by_year")
     sinks.write_clustered(odd_clean, path, "hire_year", ["department", "job_level", "salary"])
