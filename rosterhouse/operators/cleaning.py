@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rosterhouse.config import AGE_OVER_EXPERIENCE, SNAPSHOT_DATE
 from rosterhouse.functions.columns import parse_date_strict, tenure_years
 from rosterhouse.functions.quantiles import (
-    interpolate, quantile_aggs, ranked_histogram, value_histogram, with_ranks,
+    interpolate, median_histogram, quantile_aggs, rough, value_histogram,
 )
 from rosterhouse.operators.relational import (
     first_per_group, materialize, scalar, small_lookup,
@@ -51,29 +51,25 @@ def enforce_min_offset(df: DataFrame, col: str, base: str, offset: int, flag: st
     return df.withColumn(flag, c < least).withColumn(col, F.when(c < least, least).otherwise(c))
 
 
-def positive_salary_histogram(raw: DataFrame, value: str = "salary") -> DataFrame:
-    """Rows per (department, job level, salary) among salaries above 0; NULL keys kept."""
-    return value_histogram(raw.where(F.col(value) > 0), value, SALARY_GROUP)
+def positive_salary_steps(raw: DataFrame, value: str = "salary") -> DataFrame:
+    """Rows per (department, job level, rough salary) among salaries above 0; NULL keys kept."""
+    return value_histogram(raw.where(F.col(value) > 0), rough(F.col(value)), SALARY_GROUP)
 
 
-def group_salary_medians(raw: DataFrame, value: str = "salary",
-                         hist: DataFrame | None = None, hist_rows: int | None = None) -> DataFrame:
+def group_salary_medians(raw: DataFrame, value: str = "salary", steps: DataFrame | None = None) -> DataFrame:
     """Median positive salary per (department, job level) with both keys present."""
-    hist = positive_salary_histogram(raw, value) if hist is None else hist
-    keyed = hist.where(F.col("department").isNotNull() & F.col("job_level").isNotNull())
-    ranked = with_ranks(keyed, SALARY_GROUP) if hist_rows is None else ranked_histogram(
-        keyed, SALARY_GROUP, rows=hist_rows)
+    steps = positive_salary_steps(raw, value) if steps is None else steps
+    keyed = F.col("department").isNotNull() & F.col("job_level").isNotNull()
+    ranked = median_histogram(raw.where(F.col(value) > 0), value, steps.where(keyed), SALARY_GROUP)
     medians = interpolate(ranked.groupBy(*SALARY_GROUP)
                           .agg(*quantile_aggs({"group_median": 0.5})), {"group_median": 0.5})
     return medians.select(*SALARY_GROUP, "group_median", F.col("n").alias("valid_rows"))
 
 
-def global_salary_median(raw: DataFrame, value: str = "salary",
-                         hist: DataFrame | None = None, hist_rows: int | None = None) -> DataFrame:
+def global_salary_median(raw: DataFrame, value: str = "salary", steps: DataFrame | None = None) -> DataFrame:
     """One row: the median of all positive salaries (NULL if there are none)."""
-    hist = positive_salary_histogram(raw, value) if hist is None else hist
-    merged = hist.groupBy("_v").agg(F.sum("_c").alias("_c"))
-    ranked = with_ranks(merged) if hist_rows is None else ranked_histogram(merged, rows=hist_rows)
+    steps = positive_salary_steps(raw, value) if steps is None else steps
+    ranked = median_histogram(raw.where(F.col(value) > 0), value, steps)
     return interpolate(ranked.groupBy().agg(*quantile_aggs({"global_median": 0.5})),
                        {"global_median": 0.5})
 
@@ -100,12 +96,10 @@ class CleaningStats:
 def cleaning_stats(raw: DataFrame) -> CleaningStats:
     """Computes and materializes the medians and modes; they are small."""
     def medians():
-        hist = materialize(positive_salary_histogram(raw))
-        # Distinct (department, level, salary) rows bound every later sort; large ones rank by slices.
-        hist_rows = hist.count()
-        group, _ = small_lookup(group_salary_medians(raw, hist=hist, hist_rows=hist_rows))
-        overall = scalar(global_salary_median(raw, hist=hist, hist_rows=hist_rows), "global_median")
-        hist.unpersist()
+        steps = materialize(positive_salary_steps(raw))
+        group, _ = small_lookup(group_salary_medians(raw, steps=steps))
+        overall = scalar(global_salary_median(raw, steps=steps), "global_median")
+        steps.unpersist()
         return group, overall
 
     # The salary medians and the rating modes are independent jobs; run them side by side.

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 from decimal import Decimal
 
 import pytest
 
-from rosterhouse.operators.cleaning import clean_employees
+from rosterhouse.functions.quantiles import interpolate, median_histogram, quantile_aggs
+from rosterhouse.operators.cleaning import SALARY_GROUP, clean_employees, cleaning_stats, positive_salary_steps
 from rosterhouse.schemas import RAW_SCHEMA
 
 CLEANED_AT = dt.datetime(2027, 1, 5, 12, 0, 0, 123456, tzinfo=dt.timezone.utc)
@@ -98,3 +100,22 @@ def test_cleaning_twice_changes_nothing(spark):
     for r in once.collect():
         assert twice[r["employee_id"]]["was_corrected"] is False
         assert twice[r["employee_id"]]["age"] == r["age"]
+
+
+def test_medians_count_only_values_near_the_middle(spark):
+    rows = [raw_row(f"E{i}", "Sales" if i % 3 else "Finance", "Mid" if i % 2 else None, "2020-01-01", "Good", 1, f"{1000 + i * 37}.{i % 100:02d}", 40)
+            for i in range(3001)]
+    # The middle two values of this group lie far apart.
+    rows += [raw_row(f"F{i}", "Legal", "Mid", "2020-01-01", "Good", 1, salary, 40) for i, salary in enumerate(("0.01", "10.00", "90000.00", "99999999.99"))]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    near = median_histogram(raw, "salary", positive_salary_steps(raw))
+    assert near.count() < 150
+    values = [float(r[9]) for r in rows]
+    assert interpolate(near.groupBy().agg(*quantile_aggs({"m": 0.5})), {"m": 0.5}).first()["m"] == pytest.approx(statistics.median(values))
+    stats = cleaning_stats(raw)
+    assert stats.global_median == pytest.approx(statistics.median(values))
+    found = {(r["department"], r["job_level"]): r["group_median"] for r in stats.group_medians.collect()}
+    groups = {(r[2], r[14]) for r in rows if r[14]}
+    assert found.keys() == groups and SALARY_GROUP == ("department", "job_level")
+    for g in groups:
+        assert found[g] == pytest.approx(statistics.median(float(r[9]) for r in rows if (r[2], r[14]) == g))
