@@ -82,8 +82,8 @@ def classify_rows(raw: DataFrame, codes: DataFrame, stats: CleaningStats,
                   cleaned_at: dt.datetime, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """Distinct raw rows, cleaned, with ``reason`` (NULL when publishable).
 
-    Columns: the clean columns, ``rating_score``, ``reason`` and the raw columns
-    prefixed ``raw_``, which only rows with a reason fill.
+    Columns: the clean columns that the mart publishes, ``reason`` and the raw
+    columns prefixed ``raw_``, which only rows with a reason fill.
     """
     prefixed = distinct_with_conflicts(raw).select(*RAW_COLUMNS, "_conflict",
                                     *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS])
@@ -92,7 +92,8 @@ def classify_rows(raw: DataFrame, codes: DataFrame, stats: CleaningStats,
     scored = cleaned.join(F.broadcast(rating_scores(codes)),
                           F.col("performance_rating") == F.col("_rating_code"), "left").drop("_rating_code")
     judged = scored.withColumn("reason", quarantine_reason()).drop("_conflict")
-    return judged.withColumns({f"raw_{c}": F.when(F.col("reason").isNotNull(), F.col(f"raw_{c}")) for c in RAW_COLUMNS})
+    return judged.select("employee_id", *REQUIRED_COLUMNS, "reason",
+                         *[F.when(F.col("reason").isNotNull(), F.col(f"raw_{c}")).alias(f"raw_{c}") for c in RAW_COLUMNS])
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterhouse.operators import quality, reports
+from rosterhouse.operators.cleaning import cleaning_stats, run_timestamp
 from rosterhouse.operators.constraints import GateError
-from rosterhouse.operators.star import distinct_with_conflicts
+from rosterhouse.operators.star import REQUIRED_COLUMNS, classify_rows, distinct_with_conflicts
 from rosterhouse.plans.mart import MART, build_star, dimension_gate, fact_gate
-from rosterhouse.schemas import RAW_SCHEMA
+from rosterhouse.schemas import RAW_COLUMNS, RAW_SCHEMA
 from rosterhouse.sources.tables import read_employee_records, read_reference_codes
 from rosterhouse.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -171,3 +172,9 @@ def test_hot_id_is_spread_over_tasks(spark):
     assert found.count() == 2000 + 50 + 1 + 1
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(employee_id" not in plan.split("BroadcastExchange")[0]
+
+
+def test_classified_rows_hold_only_what_the_mart_needs(spark):
+    raw, codes = (read(spark, data_dir("sf0.001")) for read in (read_employee_records, read_reference_codes))
+    rows = classify_rows(raw, codes, cleaning_stats(raw), run_timestamp())
+    assert rows.columns == ["employee_id", *REQUIRED_COLUMNS, "reason", *[f"raw_{c}" for c in RAW_COLUMNS]]
